@@ -1,0 +1,135 @@
+"""Weighted string similarity for repairing filter values, scored 0 to 100.
+
+The score is the best of several views of the two strings: the plain ratio
+(``200 * LCS / (len a + len b)``), the same ratio on sorted tokens and on token
+sets, and, when one string is much longer, the best alignment of the shorter
+one inside the longer one. It is case-sensitive and runs per pair of short
+labels inside an Arrow-batched UDF; Spark distributes the pairs.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
+
+PARTIAL_SCALE = 0.9
+LONG_PARTIAL_SCALE = 0.6
+TOKEN_SCALE = 0.95
+
+
+def lcs_length(a: str, b: str) -> int:
+    """Length of the longest common subsequence."""
+    if not a or not b:
+        return 0
+    if len(a) < len(b):
+        a, b = b, a
+    prev = [0] * (len(b) + 1)
+    for ca in a:
+        cur = [0]
+        for j, cb in enumerate(b, 1):
+            cur.append(prev[j - 1] + 1 if ca == cb else max(prev[j], cur[j - 1]))
+        prev = cur
+    return prev[-1]
+
+
+def ratio(a: str, b: str) -> float:
+    total = len(a) + len(b)
+    if total == 0:
+        return 100.0
+    return 100.0 * 2 * lcs_length(a, b) / total
+
+
+def partial_ratio(a: str, b: str) -> float:
+    """Best ratio of the shorter string against every same-length window of the longer (edges included)."""
+    if not a or not b:
+        return 0.0
+    short, long_ = (a, b) if len(a) <= len(b) else (b, a)
+    m, n = len(short), len(long_)
+    windows = [long_[:i] for i in range(1, m)]
+    windows += [long_[i : i + m] for i in range(n - m + 1)]
+    windows += [long_[i:] for i in range(n - m + 1, n)]
+    return max(ratio(short, w) for w in windows)
+
+
+def _tokens(s: str) -> list[str]:
+    return sorted(s.split())
+
+
+def token_sort_ratio(a: str, b: str) -> float:
+    return ratio(" ".join(_tokens(a)), " ".join(_tokens(b)))
+
+
+def token_set_ratio(a: str, b: str) -> float:
+    ta, tb = set(a.split()), set(b.split())
+    if not ta or not tb:
+        return 0.0
+    common = ta & tb
+    diff_ab, diff_ba = ta - tb, tb - ta
+    if common and (not diff_ab or not diff_ba):
+        return 100.0
+    sect = " ".join(sorted(common))
+    ab = " ".join(sorted(diff_ab))
+    ba = " ".join(sorted(diff_ba))
+    best = ratio(ab, ba)
+    if sect:
+        sect_ab = f"{sect} {ab}" if ab else sect
+        sect_ba = f"{sect} {ba}" if ba else sect
+        best = max(best, ratio(sect, sect_ab), ratio(sect, sect_ba), ratio(sect_ab, sect_ba))
+    return best
+
+
+def partial_token_ratio(a: str, b: str) -> float:
+    ta, tb = _tokens(a), _tokens(b)
+    if not ta or not tb:
+        return 0.0
+    sa, sb = set(ta), set(tb)
+    if sa & sb:
+        return 100.0
+    best = partial_ratio(" ".join(ta), " ".join(tb))
+    diff_ab, diff_ba = sa - sb, sb - sa
+    if len(ta) == len(diff_ab) and len(tb) == len(diff_ba):
+        return best
+    return max(best, partial_ratio(" ".join(sorted(diff_ab)), " ".join(sorted(diff_ba))))
+
+
+def weighted_ratio(a: str, b: str) -> float:
+    """Similarity of two strings from 0 to 100, taking the best of the plain, token and partial views."""
+    if not a or not b:
+        return 0.0
+    la, lb = len(a), len(b)
+    len_ratio = max(la, lb) / min(la, lb)
+    best = ratio(a, b)
+    if len_ratio < 1.5:
+        return max(best, max(token_sort_ratio(a, b), token_set_ratio(a, b)) * TOKEN_SCALE)
+    scale = PARTIAL_SCALE if len_ratio <= 8.0 else LONG_PARTIAL_SCALE
+    best = max(best, partial_ratio(a, b) * scale)
+    return max(best, partial_token_ratio(a, b) * TOKEN_SCALE * scale)
+
+
+def best_match(value: str, options: list[str]) -> tuple[str | None, float]:
+    """The option with the highest score (the first one on ties) and its score."""
+    best, best_score = None, -1.0
+    for opt in options:
+        score = weighted_ratio(value, opt)
+        if score > best_score:
+            best, best_score = opt, score
+    return best, max(best_score, 0.0)
+
+
+def _score_batch(values: pd.Series, options: pd.Series) -> pd.DataFrame:
+    out = []
+    for v, opts in zip(values, options):
+        if v is None or opts is None or len(opts) == 0:
+            out.append((None, 0.0))
+        else:
+            out.append(best_match(v, list(opts)))
+    return pd.DataFrame(out, columns=["match", "score"])
+
+
+# Ship this module's code with the UDF itself, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+best_match_udf = F.pandas_udf(_score_batch, "struct<match:string,score:double>")

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bridgework.functions.text import (
     MEASURE,
@@ -29,6 +30,17 @@ LINE_KEY = [*SNAPSHOT_KEY, "row_id"]
 LEDGER_COLUMNS = [
     "merchant", "rh", "store", "bucket", "city", "region", "kam", "team", "segment", "product", "received", "spillover",
 ]
+_MEASURE_TYPE = T.DecimalType(28, 6)
+# Wide ledger lines: one row per line, the week amounts in a map.
+LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("dataset_id", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("row_id", T.LongType()),
+        *[T.StructField(c, _MEASURE_TYPE if c in ("store", "received", "spillover") else T.StringType()) for c in LEDGER_COLUMNS],
+        T.StructField("amounts", T.MapType(T.IntegerType(), _MEASURE_TYPE)),
+    ]
+)
 
 
 def column_plan(field_columns: DataFrame, week_columns: DataFrame) -> DataFrame:

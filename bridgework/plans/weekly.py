@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from bridgework.operators import bridge, ledger
 from bridgework.operators.bridge import filter_condition
 from bridgework.plans.folder import ExportFolder
+from bridgework.session import work_path
+from bridgework.sources import sinks
 
 
 def _folder(spark: SparkSession, folder: str) -> ExportFolder:
@@ -189,3 +191,47 @@ def filter_dimensions(spark: SparkSession, folder: str, filters: dict | None = N
     f = _folder(spark, folder)
     kept = f.lines.where(filter_condition(filters or DEFAULT_FILTERS))
     return ledger.ledger_long(kept)
+
+
+def export_detail(spark: SparkSession, folder: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write each weekly dataset's top-500 detail to a folder named by its weeks and metric; return what was written."""
+    f = _folder(spark, folder)
+    top = bridge.top_detail(f.lines, f.default_weeks)
+    detail = top.join(f.default_weeks.select("dataset_id", "prev_week", "curr_week"), "dataset_id")
+    label = F.concat(F.lit("export_W"), F.col("prev_week").cast("string"), F.lit("_W"), F.col("curr_week").cast("string"), F.lit("_revenue"))
+    rows = detail.select("dataset_id", label.alias("file_label"), *[c for c in top.columns if c != "dataset_id"])
+    return sinks.export_detail(rows, out or work_path(spark, "exports", "detail"), fmt=fmt)
+
+
+def refresh_dashboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Recompute every weekly dataset's dashboard at its default weeks and publish it.
+
+    Writes three tables keyed by dataset (each dataset's previous rows are
+    replaced as a whole): totals for the three metrics, regional-head
+    breakdowns with bar percentages, and the top-500 detail. Returns the totals.
+    """
+    f = _folder(spark, folder)
+    base = out or work_path(spark, "dashboard")
+    sums = bridge.dataset_bridges(f.lines, f.default_weeks)
+    extra = bridge.collection_totals(f.lines, f.current_weekly).join(
+        bridge.active_footprint(f.lines, f.default_weeks, f.current_weekly), "dataset_id", "inner"
+    )
+    totals = (
+        sums.withColumn("metric", F.explode(F.array(*[F.lit(m) for m in bridge.METRICS])))
+        .select("dataset_id", "metric", F.col("prev_week").cast("int"), F.col("curr_week").cast("int"), *bridge.totals_for(F.col("metric")))
+        .join(extra, "dataset_id", "inner")
+    )
+    parts = []
+    for m in bridge.METRICS:
+        b = bridge.head_breakdown(f.lines, f.default_weeks, m).where(F.col("exact") != 0)
+        top = b.groupBy("dataset_id").agg(F.max(F.abs("exact")).alias("_top"))
+        parts.append(
+            b.join(top, "dataset_id").select(
+                "dataset_id", F.lit(m).alias("metric"), "rh", "current", "merchants", "stores",
+                F.when(F.col("_top") == 0, F.lit(0.0)).otherwise(F.bround((F.abs("exact") / F.col("_top") * 100).cast("double"), 1)).alias("bar_pct"),
+            )
+        )
+    breakdowns = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    sinks.write_keyed(breakdowns, f"{base}/breakdowns", keys=["dataset_id"])
+    sinks.write_keyed(bridge.top_detail(f.lines, f.default_weeks), f"{base}/detail", keys=["dataset_id"])
+    return sinks.write_keyed(totals, f"{base}/totals", keys=["dataset_id"])
