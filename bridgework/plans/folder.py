@@ -20,10 +20,31 @@ from bridgework.operators.discover import CATALOG_FIELD_ORDER
 from bridgework.session import work_path
 from bridgework.sources import snapshots as snap
 from bridgework.sources.snapshots import SNAPSHOT_KEY
-from bridgework.sources.tables import read_table
+from bridgework.sources.tables import SCHEMAS, read_table, table_path
 
 CSV_SHEET_NAME = "CSV upload"
 
+# Loaded folders of this process, by (application, folder, input fingerprint).
+_LOADED: dict[tuple, "ExportFolder"] = {}
+
+
+def input_fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Paths, sizes and modification times of the folder's input files (a change means a reload)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append((name, None, None))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(parts, key=str))
+
 
 class ExportFolder:
     """The arrival log, workbook cells, CSV lines and (optionally) filter requests of one export folder."""
@@ -50,13 +71,24 @@ class ExportFolder:
         return self.spark.read.parquet(path)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, with_requests: bool = False) -> "ExportFolder":
-        return cls(
-            read_table(spark, folder, "export_files"),
-            read_table(spark, folder, "sheet_cells"),
-            read_table(spark, folder, "csv_lines"),
-            read_table(spark, folder, "filter_asks") if with_requests else None,
-        )
+    def read(cls, spark: SparkSession, folder: str) -> "ExportFolder":
+        """The loaded folder; a folder already loaded in this session with unchanged inputs is reused.
+
+        Loading once and answering many jobs from the written metadata and
+        ledger is the intended deployment; any change to the input files
+        (size or modification time) loads the folder again.
+        """
+        key = (spark.sparkContext.applicationId, folder.rstrip("/"), input_fingerprint(spark, folder))
+        loaded = _LOADED.get(key)
+        if loaded is None:
+            loaded = cls(
+                read_table(spark, folder, "export_files"),
+                read_table(spark, folder, "sheet_cells"),
+                read_table(spark, folder, "csv_lines"),
+                None if ("filter_asks", None, None) in key[2] else read_table(spark, folder, "filter_asks"),
+            )
+            _LOADED[key] = loaded
+        return loaded
 
     # -- routing and raw readers -------------------------------------------------------------
 
@@ -201,7 +233,7 @@ class ExportFolder:
 
     @cached_property
     def typed_values(self) -> DataFrame:
-        return generic.typed_values(self.generic_values, self.column_types)
+        return self._cut(generic.typed_values(self.generic_values, self.column_types))
 
     # -- classification, catalog and current snapshots ---------------------------------------------
 
@@ -245,11 +277,12 @@ class ExportFolder:
 
     @cached_property
     def all_raw_lines(self) -> DataFrame:
-        return self.raw_lines_for(self.weekly_snapshots)
+        """Raw lines of every weekly snapshot (all versions), pivoted from cells once and written."""
+        return self._cut(self.raw_lines_for(self.weekly_snapshots))
 
     @cached_property
     def all_lines(self) -> DataFrame:
-        return ledger.merge_case(ledger.clean_lines(self.all_raw_lines, self.weekly_meta))
+        return self._cut(ledger.merge_case(ledger.clean_lines(self.all_raw_lines, self.weekly_meta)))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -299,8 +332,8 @@ class ExportFolder:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Ledger lines of every dataset's current weekly snapshot."""
-        return self.lines_for(self.current_weekly)
+        """Ledger lines of every dataset's current weekly snapshot (written once, then read by every job)."""
+        return self._cut(self.lines_for(self.current_weekly))
 
     @cached_property
     def current_raw_lines(self) -> DataFrame:
