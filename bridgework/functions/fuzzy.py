@@ -14,6 +14,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PARTIAL_SCALE = 0.9
 LONG_PARTIAL_SCALE = 0.6
@@ -132,4 +133,5 @@ def _score_batch(values: pd.Series, options: pd.Series) -> pd.DataFrame:
 # Ship this module's code with the UDF itself, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-best_match_udf = F.pandas_udf(_score_batch, "struct<match:string,score:double>")
+MATCH_TYPE = T.StructType([T.StructField("match", T.StringType()), T.StructField("score", T.DoubleType())])
+best_match_udf = F.pandas_udf(_score_batch, MATCH_TYPE)

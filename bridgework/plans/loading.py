@@ -72,8 +72,8 @@ def classify_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ledger(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
     f = _folder(spark, folder)
-    targets = f.weekly_meta.join(f.snapshots.where(F.col("format") == fmt).select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
-    long = ledger.ledger_long(f.lines_for(targets))
+    targets = f.snapshots.where(F.col("format") == fmt).select(*SNAPSHOT_KEY)
+    long = ledger.ledger_long(f.all_lines.join(targets, SNAPSHOT_KEY, "left_semi"))
     return sinks.write_keyed(long, work_path(spark, "ledger", fmt))
 
 
