@@ -224,11 +224,11 @@ def share_of_max(revenue_breakdown: DataFrame) -> DataFrame:
 
 def rank_breakdown(breakdowns: dict[str, DataFrame]) -> DataFrame:
     """Regional heads ranked per dataset and metric by signed current value; zero groups dropped."""
-    parts = [b.where(F.col("exact") != 0).select("dataset_id", F.lit(m).alias("metric"), "rh", "current", "exact") for m, b in breakdowns.items()]
+    parts = [b.where(F.col("current") != 0).select("dataset_id", F.lit(m).alias("metric"), "rh", "current") for m, b in breakdowns.items()]
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    w = Window.partitionBy("dataset_id", "metric").orderBy(F.col("exact").desc(), F.col("rh").asc())
+    w = Window.partitionBy("dataset_id", "metric").orderBy(F.col("current").desc(), F.col("rh").asc())
     return u.select("dataset_id", "metric", "rh", "current", F.row_number().over(w).cast("int").alias("position"))
 
 

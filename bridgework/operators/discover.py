@@ -186,3 +186,29 @@ def map_field_columns(headers: DataFrame) -> DataFrame:
         .where(F.col("keep") == 1)
         .select(*SNAPSHOT_KEY, "field", "col_idx", "header")
     )
+
+
+# What detect_weekly_header returns, as SQL over the input tables (DuckDB dialect).
+WEEKLY_HEADER_ROWS_SQL = """
+WITH workbooks AS (
+    SELECT DISTINCT dataset_id, version FROM export_files WHERE lower(file_name) NOT LIKE '%.csv'
+),
+top_cells AS (
+    SELECT c.dataset_id, c.version, c.sheet_idx, c.sheet_name, c.row_idx,
+           regexp_replace(c.text, '^[\\s\\x{00A0}]+|[\\s\\x{00A0}]+$', '', 'g') AS t
+    FROM sheet_cells c SEMI JOIN workbooks USING (dataset_id, version)
+    WHERE c.row_idx <= 5
+      AND c.text <> ''
+      AND NOT (c.kind = 'number' AND TRY_CAST(c.text AS DOUBLE) = 0)
+      AND NOT (c.kind = 'bool' AND upper(c.text) = 'FALSE')
+),
+header_rows AS (
+    SELECT dataset_id, version, sheet_idx, sheet_name, row_idx
+    FROM top_cells
+    GROUP BY dataset_id, version, sheet_idx, sheet_name, row_idx
+    HAVING bool_or(regexp_matches(t, '(?i)^W_?[0-9]+\\b')) AND bool_or(contains(lower(t), 'regional head'))
+)
+SELECT dataset_id, version, sheet_idx, sheet_name, min(row_idx) AS header_row
+FROM header_rows
+GROUP BY dataset_id, version, sheet_idx, sheet_name
+"""

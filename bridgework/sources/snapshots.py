@@ -150,3 +150,25 @@ def scan_csv(parsed: DataFrame, files: DataFrame) -> DataFrame:
     return cells.join(names.select(*SNAPSHOT_KEY, "col_idx", "header"), [*SNAPSHOT_KEY, "col_idx"], "inner").select(
         *SNAPSHOT_KEY, "line_no", "col_idx", "header", "value"
     )
+
+
+# What scan_auto returns, as SQL over the arrival log (DuckDB dialect).
+SNAPSHOT_ROUTES_SQL = """
+SELECT dataset_id, version,
+       min(file_name) AS file_name,
+       min(path) AS path,
+       CASE WHEN lower(min(file_name)) LIKE '%.csv' THEN 'csv' ELSE 'workbook' END AS format,
+       CAST(min(arrived_at) AS TIMESTAMP) AS first_arrived_at,
+       count(*) AS notices
+FROM export_files
+GROUP BY dataset_id, version
+"""
+
+# What scan_workbooks returns: the cells of every listed snapshot whose file is not a CSV (DuckDB dialect).
+WORKBOOK_CELLS_SQL = """
+SELECT c.*
+FROM sheet_cells c
+SEMI JOIN (
+    SELECT DISTINCT dataset_id, version FROM export_files WHERE lower(file_name) NOT LIKE '%.csv'
+) w USING (dataset_id, version)
+"""
