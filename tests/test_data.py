@@ -69,3 +69,58 @@ def test_bridge_law(spark, folder):
     for r in weekly.revenue_bridge(spark, folder).collect():
         assert abs(r["previous_week_total"] + r["new_opportunities"] - r["reduction"] - r["current_week_total"]) <= Decimal("0.02")
         assert r["subtotal"] == r["previous_week_total"] + r["new_opportunities"] or abs(r["subtotal"] - r["previous_week_total"] - r["new_opportunities"]) <= Decimal("0.01")
+
+
+def test_csv_fields_match_pandas_reader(spark, data_dir):
+    import io
+
+    folder = f"{data_dir}/sf0.01"
+    lines = pd.read_parquet(f"{folder}/csv_lines.parquet")
+    got = loading.scan_csv(spark, folder).toPandas()
+    checked = 0
+    for (ds, ver), g in got.groupby(["dataset_id", "version"]):
+        text = "\n".join(lines[(lines.dataset_id == ds) & (lines.version == ver)].sort_values("line_no").line)
+        df = pd.read_csv(io.StringIO(text), dtype=str)
+        assert list(g.sort_values("col_idx").drop_duplicates("col_idx").header) == list(df.columns)
+        for j, col in enumerate(df.columns, 1):
+            ours = list(g[g.col_idx == j].sort_values("line_no").value)
+            theirs = [None if pd.isna(v) else v for v in df[col]]
+            assert ours == theirs
+        checked += 1
+    assert checked > 0
+
+
+def ledgers_match_brute_force(spark, folder):
+    from bridgework.plans.folder import ExportFolder
+    from tests import brute
+
+    cells = pd.read_parquet(f"{folder}/sheet_cells.parquet")
+    lines = pd.read_parquet(f"{folder}/csv_lines.parquet")
+    f = ExportFolder.read(spark, folder)
+    weekly_snaps = {(r["dataset_id"], r["version"]) for r in f.classification.where("kind = 'revenue_bridge'").collect()}
+    got = f.all_lines.toPandas()
+    compared = 0
+    for ds, ver in sorted(weekly_snaps):
+        snap = got[(got.dataset_id == ds) & (got.version == ver)]
+        if snap.empty:
+            continue
+        wb = cells[(cells.dataset_id == ds) & (cells.version == ver)]
+        result = brute.workbook_ledger(wb) if len(wb) else brute.csv_ledger(lines[(lines.dataset_id == ds) & (lines.version == ver)])
+        assert result is not None, (ds, ver)
+        rows, fields, weeks = result
+        mine = {int(r.row_id): r for r in snap.itertuples()}
+        assert sorted(mine) == sorted(r["row_id"] for r in rows), (ds, ver)
+        for rec in rows:
+            m = mine[rec["row_id"]]
+            for f in fields:
+                assert getattr(m, f) == rec[f], (ds, ver, rec["row_id"], f)
+            amounts = dict(m.amounts)
+            assert sorted(amounts) == weeks
+            for w in weeks:
+                assert amounts[w] == rec[w], (ds, ver, rec["row_id"], w)
+        compared += 1
+    return compared
+
+
+def test_weekly_ledgers_match_brute_force(spark, data_dir):
+    assert ledgers_match_brute_force(spark, f"{data_dir}/sf0.01") > 0
