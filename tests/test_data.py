@@ -124,3 +124,35 @@ def ledgers_match_brute_force(spark, folder):
 
 def test_weekly_ledgers_match_brute_force(spark, data_dir):
     assert ledgers_match_brute_force(spark, f"{data_dir}/sf0.01") > 0
+
+
+def test_generic_profiles_match_brute_force(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from bridgework.operators import profile
+    from bridgework.plans.folder import ExportFolder
+    from tests import brute
+
+    folder = f"{data_dir}/sf0.1"
+    f = ExportFolder.read(spark, folder)
+    cells = pd.read_parquet(f"{folder}/sheet_cells.parquet")
+    targets = f.current_generic.where("format = 'workbook'").collect()
+    if not targets:
+        pytest.skip("no generic workbook at this scale")
+    for r in targets:
+        ds, ver = r["dataset_id"], r["version"]
+        names, _, nrows, types, stats, hists, tops = brute.generic_workbook(cells[(cells.dataset_id == ds) & (cells.version == ver)])
+        assert [x["name"] for x in f.generic_columns.where(F.col("dataset_id") == ds).where(F.col("version") == ver).orderBy("col_idx").collect()] == names
+        assert {x["col_idx"]: x["type"] for x in f.column_types.where(F.col("dataset_id") == ds).where(F.col("version") == ver).collect()} == types
+        vals = f.current_generic_values().where(F.col("dataset_id") == ds)
+        got_stats = {x["col_idx"]: (x["mean"], x["min"], x["max"], x["sum"]) for x in profile.numeric_stats(vals).collect()}
+        for c, want in stats.items():
+            assert all(abs(a - b) <= 0.011 for a, b in zip(got_stats[c], want)), c
+        got_hist = {}
+        for x in profile.numeric_histogram(vals).orderBy("col_idx", "bin").collect():
+            got_hist.setdefault(x["col_idx"], []).append((x["label"], x["count"]))
+        assert got_hist == hists
+        got_top = {}
+        for x in profile.top_values(vals).orderBy("col_idx", "rank").collect():
+            got_top.setdefault(x["col_idx"], []).append((x["value"], x["count"]))
+        assert got_top == tops
