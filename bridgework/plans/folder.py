@@ -332,7 +332,13 @@ class ExportFolder:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Ledger lines of every dataset's current weekly snapshot (written once, then read by every job)."""
+        """Ledger lines of every dataset's current weekly snapshot (written once, then read by every job).
+
+        When the all-version ledger has already been written, the current lines
+        are read from it; otherwise only the current snapshots are extracted.
+        """
+        if "all_lines" in self.__dict__:
+            return self.all_lines.join(self.current_weekly.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
         return self._cut(self.lines_for(self.current_weekly))
 
     @cached_property
