@@ -156,3 +156,33 @@ def test_generic_profiles_match_brute_force(spark, data_dir):
         for x in profile.top_values(vals).orderBy("col_idx", "rank").collect():
             got_top.setdefault(x["col_idx"], []).append((x["value"], x["count"]))
         assert got_top == tops
+
+
+def test_request_answers_match_brute_force(spark, data_dir):
+    from bridgework.plans import asks
+    from bridgework.plans.folder import ExportFolder
+    from tests import brute
+
+    folder = f"{data_dir}/sf0.01"
+    f = ExportFolder.read(spark, folder)
+    lines = f.lines.toPandas()
+    meta = {r["dataset_id"]: (list(r["weeks"]), list(r["fields"])) for r in f.current_weekly.collect()}
+    got = {r["request_id"]: r for r in asks.bridge_requests(spark, folder).collect()}
+    asked = pd.read_parquet(f"{folder}/filter_asks.parquet")
+    checked = 0
+    for r in asked.itertuples():
+        metric, prev, curr, filters, problem = brute.parse_request(r.payload)
+        row = got[r.request_id]
+        if problem is None and r.dataset_id in meta:
+            weeks, fields = meta[r.dataset_id]
+            prev = weeks[-2] if prev == "default" and len(weeks) > 1 else (weeks[-1] if prev == "default" else prev)
+            curr = weeks[-1] if curr == "default" else curr
+            if prev in weeks and curr in weeks:
+                assert row["error"] is None, r.payload
+                assert (row["metric"], row["prev_week"], row["curr_week"]) == (metric, prev, curr)
+                want = brute.answer_request(metric, prev, curr, filters, lines[lines.dataset_id == r.dataset_id], fields)
+                assert [row[c] for c in ("previous_week_total", "new_opportunities", "subtotal", "reduction", "current_week_total")] == [round(x, 2) for x in want], r.payload
+                checked += 1
+                continue
+        assert row["error"] is not None, r.payload
+    assert checked > 50
