@@ -186,3 +186,19 @@ def test_request_answers_match_brute_force(spark, data_dir):
                 continue
         assert row["error"] is not None, r.payload
     assert checked > 50
+
+
+def test_streams_end_where_batch_jobs_are(spark, folder):
+    from bridgework.plans import asks
+    from bridgework.streaming import snapshots as streams
+
+    latest = {r["dataset_id"]: (r["version"], r["kind"]) for r in streams.latest_snapshot(spark, folder).collect()}
+    classes = loading.classify_dataset(spark, folder).toPandas()
+    ok = classes[classes.kind != "error"].sort_values("version").groupby("dataset_id").tail(1)
+    assert latest == {r.dataset_id: (r.version, r.kind) for r in ok.itertuples()}
+    stream_bridges = {r["dataset_id"]: tuple(r)[2:] for r in streams.stream_bridge_current(spark, folder).collect()}
+    batch_bridges = {r["dataset_id"]: tuple(r)[1:] for r in weekly.revenue_bridge(spark, folder).collect()}
+    assert stream_bridges == batch_bridges
+    streamed = sorted(tuple(r) for r in streams.stream_answer_requests(spark, folder).collect())
+    batch = sorted(tuple(r) for r in asks.bridge_requests(spark, folder).collect())
+    assert streamed == batch
