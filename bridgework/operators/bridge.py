@@ -435,3 +435,36 @@ def filter_condition(filters: dict[str, str | None]) -> Column:
             continue
         cond = cond & (F.col(field).isNull() | (F.lower(F.col(field)) == F.lit(str(v).lower())))
     return cond
+
+
+MOVERS = 50
+
+
+def merchant_movers(lines: DataFrame, weeks: DataFrame, limit: int = MOVERS) -> DataFrame:
+    """The merchants with the largest net gain and the largest net loss between two weeks.
+
+    Amounts are summed over each merchant's lines first (a merchant's lines
+    are combined map-side, so a merchant on many lines does not gather in one
+    task); merchants with no net change are left out. ``position`` counts from
+    the largest change within each direction, ties by merchant name.
+    """
+    pairs = with_weeks(lines, weeks)
+    per = pairs.groupBy("dataset_id", "prev_week", "curr_week", "merchant").agg(
+        F.sum("p").alias("previous_week"), F.sum("c").alias("current_week"), F.count(F.lit(1)).alias("lines")
+    )
+    moved = per.withColumn("change", (F.col("current_week") - F.col("previous_week")).cast("decimal(38,6)")).where(F.col("change") != 0)
+    moved = moved.withColumn("direction", F.when(F.col("change") > 0, F.lit("gain")).otherwise(F.lit("loss")))
+    w = Window.partitionBy("dataset_id", "direction").orderBy(F.abs(F.col("change")).desc(), F.col("merchant").asc())
+    ranked = moved.withColumn("position", F.row_number().over(w)).where(F.col("position") <= limit)
+    return ranked.select(
+        "dataset_id",
+        "direction",
+        F.col("position").cast("int"),
+        "merchant",
+        F.col("prev_week").cast("int"),
+        F.col("curr_week").cast("int"),
+        round2(F.col("previous_week")).alias("previous_week"),
+        round2(F.col("current_week")).alias("current_week"),
+        round2(F.col("change")).alias("change"),
+        F.col("lines").cast("long"),
+    )

@@ -235,3 +235,9 @@ def refresh_dashboard(spark: SparkSession, folder: str, out: str | None = None)
     sinks.write_keyed(breakdowns, f"{base}/breakdowns", keys=["dataset_id"])
     sinks.write_keyed(bridge.top_detail(f.lines, f.default_weeks), f"{base}/detail", keys=["dataset_id"])
     return sinks.write_keyed(totals, f"{base}/totals", keys=["dataset_id"])
+
+
+def merchant_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 merchants with the largest net revenue gain and the 50 with the largest loss per dataset, at the default weeks."""
+    f = _folder(spark, folder)
+    return bridge.merchant_movers(f.lines, f.default_weeks)

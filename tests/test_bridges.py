@@ -156,3 +156,15 @@ def test_without_store_column(spark, tmp_path):
     assert bridge.active_footprint(f.lines, _weeks(spark, 0, 1), f.current_weekly).collect()[0]["store_count"] is None
     rows = bridge.trend(f.lines, f.current_weekly, "stores").orderBy("week").collect()
     assert [float(r["value"]) for r in rows] == [4, 3, 3]
+
+
+def test_merchant_movers(spark, folder):
+    rows = bridge.merchant_movers(folder.lines, _weeks(spark, 0, 1)).collect()
+    got = {(r["direction"], r["position"]): (r["merchant"], float(r["change"]), r["lines"]) for r in rows}
+    assert got == {
+        ("gain", 1): ("Alder", 90.0, 2),
+        ("gain", 2): ("Cedar", 80.0, 1),
+        ("loss", 1): ("Birch", -200.0, 1),
+        ("loss", 2): ("Dogwood", -70.0, 1),
+        ("loss", 3): ("Fir", -30.0, 1),
+    }
