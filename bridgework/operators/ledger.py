@@ -8,8 +8,6 @@ week) is an ``explode`` of that map.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +17,6 @@ from bridgework.functions.text import (
     fill_label,
     is_truthy_cell,
     plain_decimal,
-    trim_ws,
     workbook_measure,
     workbook_week_amount,
 )
@@ -273,7 +270,3 @@ def coerce_measures_table(raw_lines: DataFrame, meta: DataFrame) -> DataFrame:
     return kept.select(*LINE_KEY, F.explode(F.concat(measures, weeks)).alias("e")).select(
         *LINE_KEY, F.col("e.column").alias("column"), F.col("e.raw").alias("raw"), F.col("e.value").alias("value")
     )
-
-
-def union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)
