@@ -202,3 +202,68 @@ def test_streams_end_where_batch_jobs_are(spark, folder):
     streamed = sorted(tuple(r) for r in streams.stream_answer_requests(spark, folder).collect())
     batch = sorted(tuple(r) for r in asks.bridge_requests(spark, folder).collect())
     assert streamed == batch
+
+
+def test_aggregates_match_pandas(spark, data_dir):
+    from bridgework.plans.folder import ExportFolder
+
+    folder = f"{data_dir}/sf0.01"
+    f = ExportFolder.read(spark, folder)
+    lines = f.lines.toPandas()
+    meta = {r["dataset_id"]: (list(r["weeks"]), list(r["fields"])) for r in f.current_weekly.collect()}
+    def amt(m, w):
+        return dict(m).get(w, Decimal(0))
+
+    zero = Decimal(0)
+
+    def bridge_of(g, p_week, c_week):
+        p = g.amounts.apply(lambda m: amt(m, p_week))
+        c = g.amounts.apply(lambda m: amt(m, c_week))
+        new = sum((max(b - a, zero) for a, b in zip(p, c)), zero)
+        red = sum((max(a - b, zero) for a, b in zip(p, c)), zero)
+        return [round(x, 2) for x in (sum(p, zero), new, sum(p, zero) + new, red, sum(c, zero))]
+
+    totals = ["previous_week_total", "new_opportunities", "subtotal", "reduction", "current_week_total"]
+    # facets at the latest week
+    got = {(r["dataset_id"], r["field"], r["name"]): (r["merchants"], r["stores"]) for r in weekly.facet_counts(spark, folder).collect()}
+    want = {}
+    for ds, g in lines.groupby("dataset_id"):
+        weeks, fields = meta[ds]
+        live = g[g.amounts.apply(lambda m: amt(m, weeks[-1]) != 0)]
+        for field in ("team", "segment", "rh", "city", "region", "product"):
+            if field not in fields:
+                continue
+            for name, h in live.groupby(field):
+                stores = int(sum(h.store, zero)) if "store" in fields else len(h)
+                want[(ds, field, name)] = (h.merchant.nunique(), stores)
+    assert got == want
+    # team and segment bridges at the default weeks
+    got = {(r["dataset_id"], r["field"], r["value"]): [r[c] for c in totals] for r in weekly.tab_bridges(spark, folder).collect()}
+    for ds, g in lines.groupby("dataset_id"):
+        weeks, fields = meta[ds]
+        prev, curr = (weeks[-2] if len(weeks) > 1 else weeks[-1]), weeks[-1]
+        for field in ("team", "segment"):
+            if field not in fields:
+                continue
+            for value in g[field].unique():
+                sel = g[g[field].str.lower() == value.lower()]
+                assert got[(ds, field, value)] == bridge_of(sel, prev, curr), (ds, field, value)
+    # period bridges
+    for r in weekly.period_bridge(spark, folder).collect():
+        g = lines[lines.dataset_id == r["dataset_id"]]
+        assert [r[c] for c in totals] == bridge_of(g, r["prev_week"], r["curr_week"]), (r["dataset_id"], r["label"])
+    # regional-head breakdown of revenue over all lines
+    got = {(r["dataset_id"], r["rh"]): (r["current"], r["merchants"], r["stores"]) for r in weekly.head_breakdown_revenue(spark, folder).collect()}
+    for (ds, rh), h in lines.groupby(["dataset_id", "rh"]):
+        weeks, fields = meta[ds]
+        c = sum(h.amounts.apply(lambda m: amt(m, weeks[-1])), zero)
+        stores = int(sum(h.store, zero)) if "store" in fields else len(h)
+        assert got[(ds, rh)] == (round(c, 2), h.merchant.nunique(), stores)
+    # detail order: current-week amount descending, then row id
+    detail = weekly.top_detail(spark, folder).toPandas()
+    for ds, g in lines.groupby("dataset_id"):
+        weeks, _ = meta[ds]
+        prev, curr = (weeks[-2] if len(weeks) > 1 else weeks[-1]), weeks[-1]
+        g = g.assign(p=g.amounts.apply(lambda m: amt(m, prev)), c=g.amounts.apply(lambda m: amt(m, curr)))
+        moving = g[(g.p != 0) | (g.c != 0)].sort_values(["c", "row_id"], ascending=[False, True], kind="stable").head(500)
+        assert list(detail[detail.dataset_id == ds].sort_values("detail_rank").row_id) == list(moving.row_id)
