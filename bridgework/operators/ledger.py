@@ -103,8 +103,18 @@ def workbook_raw_lines(wb_cells: DataFrame, masters: DataFrame, plan: DataFrame)
 def drop_unnamed_rows(raw_rows: DataFrame, masters: DataFrame, sheets: DataFrame) -> DataFrame:
     """Master-sheet rows that loading drops: 'empty' (nothing mapped) or 'unnamed' (no merchant)."""
     extent = masters.join(sheets.select(*SNAPSHOT_KEY, "sheet_idx", "sheet_rows"), [*SNAPSHOT_KEY, "sheet_idx"], "inner")
-    rows = extent.where(F.col("sheet_rows") > F.col("header_row")).select(
-        *SNAPSHOT_KEY, F.explode(F.sequence(F.col("header_row") + 1, F.col("sheet_rows"))).alias("row_idx")
+    # Row numbers are generated in two steps (chunks, redistributed, then rows) so one large
+    # sheet is spread over many tasks instead of being expanded by one.
+    chunk = 1 << 16
+    body = extent.where(F.col("sheet_rows") > F.col("header_row"))
+    starts = body.select(
+        *SNAPSHOT_KEY,
+        "sheet_rows",
+        F.explode(F.sequence(F.col("header_row") + 1, F.col("sheet_rows"), F.lit(chunk))).alias("start"),
+    ).repartition(*SNAPSHOT_KEY, "start")
+    rows = starts.select(
+        *SNAPSHOT_KEY,
+        F.explode(F.sequence(F.col("start"), F.least(F.col("start") + chunk - 1, F.col("sheet_rows")))).alias("row_idx"),
     )
     stats = raw_rows.select(*SNAPSHOT_KEY, F.col("row_id").cast("int").alias("row_idx"), "non_empty", "named")
     joined = rows.join(stats, [*SNAPSHOT_KEY, "row_idx"], "left")
