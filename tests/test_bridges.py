@@ -50,14 +50,14 @@ def _workbook_rows():
 def folder(request, spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp(f"ledger-{request.param}"))
     if request.param == "csv":
-        write_folder(spark, root, export_files=[notice("f1", 1, "ledger.CSV")], csv_lines=csv_rows("f1", 1, LEDGER_CSV))
+        write_folder(spark, root, export_files=[notice("shop", 1, "ledger.CSV")], csv_lines=csv_rows("shop", 1, LEDGER_CSV))
     else:
-        write_folder(spark, root, export_files=[notice("f1", 1, "ledger.xlsx")], sheet_cells=grid_cells("f1", 1, 1, "Master", _workbook_rows()))
+        write_folder(spark, root, export_files=[notice("shop", 1, "ledger.xlsx")], sheet_cells=grid_cells("shop", 1, 1, "Master", _workbook_rows()))
     return ExportFolder.read(spark, root)
 
 
 def _weeks(spark, prev, curr):
-    return spark.createDataFrame([("f1", 1, prev, curr)], "dataset_id string, version long, prev_week int, curr_week int")
+    return spark.createDataFrame([("shop", 1, prev, curr)], "dataset_id string, version long, prev_week int, curr_week int")
 
 
 def _totals(df):
@@ -150,7 +150,7 @@ def test_labels_filled_and_case_merged(folder):
 
 def test_without_store_column(spark, tmp_path):
     text = "\n".join(",".join(v for i, v in enumerate(line.split(",")) if i != 1) for line in LEDGER_CSV.split("\n"))
-    root = write_folder(spark, str(tmp_path), export_files=[notice("f1", 1, "nostore.csv")], csv_lines=csv_rows("f1", 1, text))
+    root = write_folder(spark, str(tmp_path), export_files=[notice("shop", 1, "nostore.csv")], csv_lines=csv_rows("shop", 1, text))
     f = ExportFolder.read(spark, root)
     assert _totals(bridge.metric_bridge(f.lines, _weeks(spark, 0, 1), "stores")) == (0, 0, 0, 0, 0)
     assert bridge.active_footprint(f.lines, _weeks(spark, 0, 1), f.current_weekly).collect()[0]["store_count"] is None

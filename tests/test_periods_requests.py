@@ -63,8 +63,8 @@ def folder(spark, tmp_path_factory):
     import datetime as dt
 
     root = str(tmp_path_factory.mktemp("asks"))
-    asks = [(i, "f1", dt.datetime(2025, 2, 1), p) for i, p in PAYLOADS]
-    write_folder(spark, root, export_files=[notice("f1", 1, "f1.csv")], csv_lines=csv_rows("f1", 1, LEDGER_CSV), filter_asks=asks)
+    asks = [(i, "shop", dt.datetime(2025, 2, 1), p) for i, p in PAYLOADS]
+    write_folder(spark, root, export_files=[notice("shop", 1, "shop.csv")], csv_lines=csv_rows("shop", 1, LEDGER_CSV), filter_asks=asks)
     return ExportFolder.read(spark, root)
 
 
