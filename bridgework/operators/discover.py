@@ -212,3 +212,80 @@ SELECT dataset_id, version, sheet_idx, sheet_name, min(row_idx) AS header_row
 FROM header_rows
 GROUP BY dataset_id, version, sheet_idx, sheet_name
 """
+
+
+# Shared steps of the sheet-scoring statements below (DuckDB dialect).
+_SCORING_STEPS_SQL = """
+WITH workbooks AS (
+    SELECT DISTINCT dataset_id, version FROM export_files WHERE lower(file_name) NOT LIKE '%.csv'
+),
+present AS (
+    SELECT c.dataset_id, c.version, c.sheet_idx, c.row_idx, c.col_idx,
+           regexp_replace(c.text, '^[\\s\\x{00A0}]+|[\\s\\x{00A0}]+$', '', 'g') AS t
+    FROM sheet_cells c SEMI JOIN workbooks USING (dataset_id, version)
+    WHERE c.text <> ''
+      AND NOT (c.kind = 'number' AND TRY_CAST(c.text AS DOUBLE) = 0)
+      AND NOT (c.kind = 'bool' AND upper(c.text) = 'FALSE')
+),
+candidates AS (
+    SELECT dataset_id, version, sheet_idx, min(row_idx) AS header_row
+    FROM (
+        SELECT dataset_id, version, sheet_idx, row_idx
+        FROM present
+        WHERE row_idx <= 5
+        GROUP BY dataset_id, version, sheet_idx, row_idx
+        HAVING bool_or(regexp_matches(t, '(?i)^W_?[0-9]+\\b')) AND bool_or(contains(lower(t), 'regional head'))
+    )
+    GROUP BY dataset_id, version, sheet_idx
+),
+scored AS (
+    SELECT k.dataset_id, k.version, k.sheet_idx, k.header_row,
+           min(CASE WHEN contains(lower(p.t), 'merchant name') THEN p.col_idx END) AS merchant_col,
+           min(CASE WHEN lower(p.t) = 'team' THEN p.col_idx END) AS team_col
+    FROM candidates k
+    JOIN present p ON p.dataset_id = k.dataset_id AND p.version = k.version AND p.sheet_idx = k.sheet_idx AND p.row_idx = k.header_row
+    GROUP BY k.dataset_id, k.version, k.sheet_idx, k.header_row
+    HAVING min(CASE WHEN contains(lower(p.t), 'merchant name') THEN p.col_idx END) IS NOT NULL
+),
+named_rows AS (
+    SELECT s.dataset_id, s.version, s.sheet_idx, p.row_idx,
+           max(CASE WHEN p.col_idx = s.merchant_col THEN p.t END) AS merchant,
+           max(CASE WHEN p.col_idx = s.team_col THEN upper(p.t) END) AS team
+    FROM scored s
+    JOIN present p ON p.dataset_id = s.dataset_id AND p.version = s.version AND p.sheet_idx = s.sheet_idx
+     AND p.row_idx > s.header_row AND (p.col_idx = s.merchant_col OR p.col_idx = s.team_col)
+    GROUP BY s.dataset_id, s.version, s.sheet_idx, p.row_idx
+),
+quality AS (
+    SELECT s.dataset_id, s.version, s.sheet_idx,
+           count(r.merchant) AS merchant_rows,
+           CASE WHEN count(r.merchant) > 0 THEN count(DISTINCT r.merchant) / count(r.merchant) ELSE 0.0 END AS uniqueness,
+           count(DISTINCT CASE WHEN r.merchant IS NOT NULL THEN r.team END) AS teams
+    FROM scored s LEFT JOIN named_rows r USING (dataset_id, version, sheet_idx)
+    GROUP BY s.dataset_id, s.version, s.sheet_idx
+)
+"""
+
+# What sheet_quality returns (DuckDB dialect).
+SHEET_QUALITY_SQL = _SCORING_STEPS_SQL + """
+SELECT dataset_id, version, sheet_idx, merchant_rows, CAST(uniqueness AS DOUBLE) AS uniqueness, teams, teams >= 4 AS many_teams
+FROM quality
+"""
+
+# What pick_master_sheet returns (DuckDB dialect).
+MASTER_SHEET_SQL = _SCORING_STEPS_SQL + """
+, ranked AS (
+    SELECT k.dataset_id, k.version, k.sheet_idx, k.header_row,
+           count(*) OVER (PARTITION BY k.dataset_id, k.version) AS candidates,
+           row_number() OVER (
+               PARTITION BY k.dataset_id, k.version
+               ORDER BY q.merchant_rows IS NOT NULL DESC, q.teams >= 4 DESC NULLS LAST, q.uniqueness DESC NULLS LAST,
+                        q.teams DESC NULLS LAST, q.merchant_rows DESC NULLS LAST, k.sheet_idx
+           ) AS pick
+    FROM candidates k LEFT JOIN quality q USING (dataset_id, version, sheet_idx)
+)
+SELECT r.dataset_id, r.version, r.sheet_idx, n.sheet_name, r.header_row, CAST(r.candidates AS INTEGER) AS candidates
+FROM ranked r
+JOIN (SELECT DISTINCT dataset_id, version, sheet_idx, sheet_name FROM sheet_cells) n USING (dataset_id, version, sheet_idx)
+WHERE r.pick = 1
+"""

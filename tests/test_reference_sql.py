@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from bridgework.operators.discover import WEEKLY_HEADER_ROWS_SQL
+from bridgework.operators.discover import MASTER_SHEET_SQL, SHEET_QUALITY_SQL, WEEKLY_HEADER_ROWS_SQL
 from bridgework.plans import loading
 from bridgework.sources.snapshots import SNAPSHOT_ROUTES_SQL, WORKBOOK_CELLS_SQL
 
@@ -13,6 +13,8 @@ CASES = [
     (loading.scan_auto, SNAPSHOT_ROUTES_SQL),
     (loading.scan_workbooks, WORKBOOK_CELLS_SQL),
     (loading.detect_weekly_header, WEEKLY_HEADER_ROWS_SQL),
+    (loading.sheet_quality, SHEET_QUALITY_SQL),
+    (loading.pick_master_sheet, MASTER_SHEET_SQL),
 ]
 
 
