@@ -158,7 +158,7 @@ SELECT dataset_id, version,
        min(file_name) AS file_name,
        min(path) AS path,
        CASE WHEN lower(min(file_name)) LIKE '%.csv' THEN 'csv' ELSE 'workbook' END AS format,
-       CAST(min(arrived_at) AS TIMESTAMP) AS first_arrived_at,
+       timezone('UTC', min(arrived_at)) AS first_arrived_at,
        count(*) AS notices
 FROM export_files
 GROUP BY dataset_id, version
