@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgework.llm.bpe import blocks
+from bridgework.llm.filters import bit_filter, passes
 from bridgework.llm.hashing import NO_WORD, WordHasher, mixed, shingles
 from bridgework.llm.scratch import Scratch
 
@@ -26,9 +27,6 @@ SHINGLE_WORDS = 5
 HASHES = 40
 #: Shingles hashed at once.
 STEP = 1 << 14
-#: Bits of the filters that spare documents without any item's hash a join. Their size
-#: is fixed: with very many items they let more through, and results stay the same.
-FILTER_BITS = 24
 
 FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -89,29 +87,6 @@ def item_hashes(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInArrow(run, f"item_id {kind}, size int, shingles array<bigint>, keys array<bigint>")
 
 
-def bit_filter(hashes: DataFrame) -> bytes:
-    """A filter of a fixed number of bits with those of a column of 64-bit numbers set, put together by the executors."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = np.unique(batch.column(0).to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            words, place = np.unique(at >> 6, return_inverse=True)
-            bits = np.zeros(len(words), np.uint64)
-            np.bitwise_or.at(bits, place, np.uint64(1) << (at & 63).astype(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(bits.view(np.int64))], ["word", "bits"])
-
-    words = hashes.mapInArrow(run, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for part in words.toArrow().to_batches():
-        table[part["word"].to_numpy()] = part["bits"].to_numpy()
-    return table.tobytes()
-
-
-def passing(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - FILTER_BITS)
-    return hashes[(table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1]
-
-
 def suspicious(text: Column, classes: list[int], key_filter, shingle_filter) -> Column:
     """A struct of the search ``keys`` and ``shingles`` of a text that may belong to an item; null without any key."""
 
@@ -126,9 +101,10 @@ def suspicious(text: Column, classes: list[int], key_filter, shingle_filter) ->
                     found.append(None)
                     if len(words) >= SHINGLE_WORDS:
                         every = shingles(words, SHINGLE_WORDS)
-                        keys = passing(window_keys(every, classes), keys_known)
+                        keys = window_keys(every, classes)
+                        keys = keys[passes(keys, keys_known)]
                         if len(keys):
-                            shared = np.unique(passing(every, shingles_known))
+                            shared = np.unique(every[passes(every, shingles_known)])
                             found[-1] = {"keys": keys.view(np.int64), "shingles": shared.view(np.int64)}
             yield pa.array(found, pa.struct([("keys", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))]))
 

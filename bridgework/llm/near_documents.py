@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgework.llm.bpe import blocks
-from bridgework.llm.groups import linked_groups
+from bridgework.llm.filters import rows_with_key
+from bridgework.llm.groups import Comparison, linked_groups
 from bridgework.llm.hashing import WordHasher, mixed, shingles
 from bridgework.llm.scratch import Scratch
 
@@ -26,8 +27,8 @@ REGISTERS = 256
 MANTISSA_BITS = 10
 #: 42 bands of 6 registers miss a pair of Jaccard similarity 0.8 once in 300,000.
 BANDS, ROWS = 42, 6
-#: Six standard deviations of an estimate from 256 registers at 0.8.
-MARGIN = 0.15
+#: Four standard deviations of an estimate from 256 registers at 0.8.
+MARGIN = 0.1
 
 
 def shingle_sets(texts: list[str], size: int, hasher: WordHasher) -> list[np.ndarray]:
@@ -116,6 +117,12 @@ def estimated_similarity(sketch_a: Column, size_a: Column, sketch_b: Column, siz
     return run(sketch_a, size_a, sketch_b, size_b)
 
 
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets have a Jaccard similarity of ``percent`` or more."""
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
 def similar_sets(text_a: Column, text_b: Column, size: int, percent: int) -> Column:
     """Whether the full shingle sets of two texts have a Jaccard similarity of ``percent`` or more."""
 
@@ -123,16 +130,43 @@ def similar_sets(text_a: Column, text_b: Column, size: int, percent: int) -> Col
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         hasher = WordHasher()
         for a, b in batches:
-            similar = []
-            for x, y in zip(a, b):
-                x, y = shingle_sets([x.as_py(), y.as_py()], size, hasher)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.array(similar, pa.bool_())
+            yield pa.array([similar(*shingle_sets([x.as_py(), y.as_py()], size, hasher), percent) for x, y in zip(a, b)], pa.bool_())
 
     return run(text_a, text_b)
 
 
+class SketchComparison(Comparison):
+    """Compares documents by their sketches first and by their full shingle sets in the end."""
+
+    def __init__(self, size: int, percent: int):
+        self.size, self.percent = size, percent
+
+    def prepare(self, texts: list[str]) -> None:
+        hasher, order = WordHasher(), bucket_order()
+        self.sets = [x for block in blocks(texts, 2_000_000) for x in shingle_sets(block, self.size, hasher)]
+        self.sizes = np.array([len(x) for x in self.sets])
+        self.sketches = np.array([registers(x, order) for x in self.sets])
+
+    def candidates(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        sketches, sizes, left, right, found = self.sketches[at], self.sizes[at], [], [], []
+        for i in range(min(size, len(at) - 1)):
+            same = (sketches[i] == sketches[i + 1 :]).mean(1)
+            chance = chance_agreement(sizes[i : i + 1], sizes[i + 1 :])
+            estimate = (same - chance) / (1 - chance)
+            ratio = np.minimum(sizes[i], sizes[i + 1 :]) / np.maximum(sizes[i], sizes[i + 1 :])
+            near = np.flatnonzero((estimate >= self.percent / 100 - MARGIN) & (ratio >= self.percent / 100 - 1e-9))
+            left.append(np.full(len(near), i))
+            right.append(near + i + 1)
+            found.append(estimate[near])
+        if not left:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        best = np.argsort(-np.concatenate(found), kind="stable")
+        return np.concatenate(left)[best], np.concatenate(right)[best]
+
+    def similar(self, a: int, b: int) -> bool:
+        return similar(self.sets[a], self.sets[b], self.percent)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``size``-word shingles are similar, directly or through others.
 
@@ -153,17 +187,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     distinct = scratch.keep(distinct.select("doc_id", "size", "sketch"))
     buckets = distinct.select(F.explode(band_keys(F.col("sketch"))).alias("bucket"), F.col("doc_id").alias("id"))
 
+    def whole(ids: DataFrame) -> DataFrame:
+        return rows_with_key(texts.withColumnRenamed("doc_id", "id"), ids, "id").dropDuplicates(["id"])
+
     def confirm(pairs: DataFrame) -> DataFrame:
         side = lambda name: distinct.toDF(name, f"size_{name}", f"sketch_{name}")
         close = pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
         estimate = estimated_similarity(F.col("sketch_a"), F.col("size_a"), F.col("sketch_b"), F.col("size_b"))
         close = scratch.keep(close.where(estimate >= percent / 100 - MARGIN).select("a", "b"))
-        needed = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        whole = scratch.keep(texts.join(needed, "doc_id").dropDuplicates(["doc_id"]))
-        both = close.join(whole.toDF("a", "text_a"), "a").join(whole.toDF("b", "text_b"), "b")
+        held = scratch.keep(whole(close.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+        both = close.join(held.toDF("a", "text_a"), "a").join(held.toDF("b", "text_b"), "b")
         return both.where(similar_sets(F.col("text_a"), F.col("text_b"), size, percent)).select("a", "b")
 
-    groups = linked_groups(buckets, confirm, scratch)
+    groups = linked_groups(buckets, confirm, whole, SketchComparison(size, percent), scratch)
     grouped = placed.join(groups.toDF("copy_of", "component"), "copy_of", "left")
     component = F.coalesce("component", "copy_of")
     return grouped.select(

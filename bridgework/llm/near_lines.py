@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bridgework.llm.bpe import blocks
-from bridgework.llm.groups import linked_groups
+from bridgework.llm.filters import rows_with_key
+from bridgework.llm.groups import Comparison, linked_groups
 from bridgework.llm.hashing import mixed
 from bridgework.llm.scratch import Scratch
 
@@ -26,6 +27,8 @@ REGISTERS = 32
 #: Misses a pair of similarity 0.8 less than once in 1,000, one of 0.9 once in 500,000.
 BANDS, ROWS = 10, 3
 SIMILAR_PERCENT = 80
+#: Four standard deviations of the agreement of 32 registers at 0.8.
+MARGIN = 0.28
 EMPTY = 0xFFFFFFFF
 
 
@@ -104,17 +107,38 @@ def signed_lines(text: Column) -> Column:
     return run(text)
 
 
+def similar(a: set[str], b: set[str]) -> bool:
+    """Whether two shingle sets are similar enough."""
+    shared = len(a & b)
+    return 100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared)
+
+
+class LineComparison(Comparison):
+    """Compares lines by their signatures first and by their whole shingle sets in the end."""
+
+    def prepare(self, texts: list[str]) -> None:
+        self.lines = [normalised(t) for t in texts]
+        self.signatures = signatures(self.lines)
+
+    def candidates(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        rows, left, right = self.signatures[at], [], []
+        for i in range(min(size, len(at) - 1)):
+            near = np.flatnonzero((rows[i] == rows[i + 1 :]).mean(1) >= SIMILAR_PERCENT / 100 - MARGIN)
+            left.append(np.full(len(near), i))
+            right.append(near + i + 1)
+        return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, np.int64),) * 2
+
+    def similar(self, a: int, b: int) -> bool:
+        return similar(line_shingles(self.lines[a]), line_shingles(self.lines[b]))
+
+
 def similar_lines(a: Column, b: Column) -> Column:
     """Whether the whole shingle sets of two lines are similar enough."""
 
     @F.arrow_udf("boolean")
     def run(x: pa.Array, y: pa.Array) -> pa.Array:
-        similar = []
-        for one, other in zip(x.to_pylist(), y.to_pylist()):
-            one, other = line_shingles(normalised(one)), line_shingles(normalised(other))
-            shared = len(one & other)
-            similar.append(100 * shared >= SIMILAR_PERCENT * (len(one) + len(other) - shared))
-        return pa.array(similar, pa.bool_())
+        sets = ([line_shingles(normalised(t)) for t in side.to_pylist()] for side in (x, y))
+        return pa.array([similar(one, other) for one, other in zip(*sets)], pa.bool_())
 
     return run(a, b)
 
@@ -127,17 +151,20 @@ def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     distinct = lines.withColumn("nth", F.row_number().over(place)).where("nth = 1")
     buckets = distinct.select(F.explode("bands").alias("bucket"), F.col("digest").alias("id")).distinct()
 
+    def whole(ids: DataFrame) -> DataFrame:
+        needed = lines.join(ids.withColumnRenamed("id", "digest"), "digest")
+        places = needed.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("at"))
+        wanted = scratch.keep(places.groupBy("at.doc_id").agg(F.collect_list(F.struct(F.col("digest").alias("id"), "at.line")).alias("wanted")))
+        found = rows_with_key(texts, wanted.select("doc_id"), "doc_id").join(wanted, "doc_id")
+        found = found.select(F.split("text", "\n", -1).alias("lines"), F.inline("wanted"))
+        return found.select("id", F.get("lines", F.col("line")).alias("text")).dropDuplicates(["id"])
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-        places = lines.join(needed, "digest").groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("at"))
-        wanted = places.select("at.doc_id", "digest", "at.line").groupBy("doc_id").agg(F.collect_list(F.struct("digest", "line")).alias("wanted"))
-        found = texts.join(wanted, "doc_id").select(F.split("text", "\n", -1).alias("lines"), "wanted")
-        found = found.select("lines", F.inline("wanted")).select("digest", F.get("lines", F.col("line")).alias("text"))
-        found = scratch.keep(found.dropDuplicates(["digest"]))
-        both = pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
+        held = scratch.keep(whole(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+        both = pairs.join(held.toDF("a", "text_a"), "a").join(held.toDF("b", "text_b"), "b")
         return both.where(similar_lines(F.col("text_a"), F.col("text_b"))).select("a", "b")
 
-    groups = linked_groups(buckets, confirm, scratch)
+    groups = linked_groups(buckets, confirm, whole, LineComparison(), scratch)
     grouped = lines.select("doc_id", "line", "digest").join(groups.toDF("digest", "component"), "digest", "left")
     grouped = grouped.select("doc_id", "line", F.coalesce("component", "digest").alias("group"))
     repeated = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bridgework.llm.groups import components
+from bridgework.llm.groups import components, deal
 from bridgework.llm.hashing import mixed
 from bridgework.llm.scratch import Scratch
 
@@ -166,13 +166,7 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.95) -> Data
     members = units.where("unit is not null").select("vec_id", F.explode(F.array_distinct("buckets")).alias("bucket"))
     full = members.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
 
-    # A bucket of many vectors is dealt into parts, and each pair of parts is a cell of its own.
-    count = F.ceil(F.col("n") / BLOCK).cast("int")
-    parted = full.select("vec_id", "bucket", count.alias("parts"), F.pmod(F.xxhash64("vec_id"), count).cast("int").alias("part"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    paired = parted.withColumn("other", other).withColumn("across", F.col("part") != F.col("other"))
-    cell = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
-    cells = scratch.keep(paired.select("vec_id", "bucket", "part", "across", cell.alias("cell")))
+    cells = scratch.keep(deal(full, F.col("bucket"), F.ceil(F.col("n") / BLOCK), "vec_id", "bucket"))
     calls = max(1, cells.count() // ROWS_PER_CALL)
     dealt = cells.join(units, "vec_id").withColumn("call", F.pmod("cell", F.lit(calls)))
     kind = vectors.schema["vec_id"].dataType.simpleString()
