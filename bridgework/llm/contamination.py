@@ -28,7 +28,7 @@ HASHES = 40
 #: Shingles hashed at once.
 STEP = 1 << 14
 
-FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+FACTORS = (mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def size_class(shingle_count: int) -> int:
@@ -37,8 +37,8 @@ def size_class(shingle_count: int) -> int:
 
 
 def permuted(hashes: np.ndarray) -> np.ndarray:
-    """Each hash under every permutation, one column for each."""
-    return (hashes[:, None] * FACTORS) >> np.uint64(16)
+    """Half of each hash under every permutation, one column for each."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)[:, None] * FACTORS
 
 
 def search_keys(least: np.ndarray, size: int) -> np.ndarray:
@@ -46,24 +46,31 @@ def search_keys(least: np.ndarray, size: int) -> np.ndarray:
     return mixed(least + (np.arange(HASHES, dtype=np.uint64) + np.uint64(64 * size)) * np.uint64(1 << 48 | 1)).ravel()
 
 
+def halved(least: np.ndarray) -> np.ndarray:
+    """The least values of each two neighbouring rows; a last odd row stays."""
+    pairs = np.minimum(least[:-1:2], least[1::2])
+    return np.concatenate([pairs, least[-1:]]) if len(least) % 2 else pairs
+
+
 def window_keys(hashes: np.ndarray, classes: list[int]) -> np.ndarray:
-    """Search keys of all windows of a document, for the given partitions, ascending.
+    """Search keys of all windows of a document, for the given partitions.
 
     The windows of partition c are two adjacent blocks of 2**(c+1) shingles.
     """
-    width = 2 << classes[0]
-    starts = np.arange(0, len(hashes), width)
-    step = max(width, STEP // width * width)
-    least = np.concatenate([np.minimum.reduceat(permuted(hashes[i : i + step]), np.arange(0, min(step, len(hashes) - i), width)) for i in range(0, len(hashes), step)])
-    assert len(least) == len(starts)
-    keys = []
+    parts = []
+    for start in range(0, len(hashes), max(STEP, 2 << classes[0])):
+        least = permuted(hashes[start : start + max(STEP, 2 << classes[0])])
+        for _ in range(classes[0] + 1):
+            least = halved(least)
+        parts.append(least)
+    least, keys = np.concatenate(parts), []
     for size in range(classes[0], classes[-1] + 1):
         if size > classes[0]:
-            least = np.minimum.reduceat(least, np.arange(0, len(least), 2))
+            least = halved(least)
         if size in classes:
             windows = np.minimum(least[:-1], least[1:]) if len(least) > 1 else least
             keys.append(search_keys(windows, size))
-    return np.unique(np.concatenate(keys))
+    return np.concatenate(keys)
 
 
 def item_hashes(items: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def suspicious(text: Column, classes: list[int], key_filter, shingle_filter) ->
                     if len(words) >= SHINGLE_WORDS:
                         every = shingles(words, SHINGLE_WORDS)
                         keys = window_keys(every, classes)
-                        keys = keys[passes(keys, keys_known)]
+                        keys = np.unique(keys[passes(keys, keys_known)])
                         if len(keys):
                             shared = np.unique(every[passes(every, shingles_known)])
                             found[-1] = {"keys": keys.view(np.int64), "shingles": shared.view(np.int64)}

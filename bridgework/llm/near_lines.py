@@ -118,7 +118,8 @@ class LineComparison(Comparison):
 
     def prepare(self, texts: list[str]) -> None:
         self.lines = [normalised(t) for t in texts]
-        self.signatures = signatures(self.lines)
+        self.signatures = signatures(self.lines) if texts else np.zeros((0, REGISTERS), np.uint32)
+        self.sets: dict[int, set[str]] = {}
 
     def candidates(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         rows, left, right = self.signatures[at], [], []
@@ -129,16 +130,24 @@ class LineComparison(Comparison):
         return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, np.int64),) * 2
 
     def similar(self, a: int, b: int) -> bool:
-        return similar(line_shingles(self.lines[a]), line_shingles(self.lines[b]))
+        return similar(self.shingles(a), self.shingles(b))
+
+    def shingles(self, at: int) -> set[str]:
+        if at not in self.sets:
+            self.sets[at] = line_shingles(self.lines[at])
+        return self.sets[at]
 
 
 def similar_lines(a: Column, b: Column) -> Column:
-    """Whether the whole shingle sets of two lines are similar enough."""
+    """Whether two lines are similar: by their signatures first, by their whole shingle sets in the end."""
 
     @F.arrow_udf("boolean")
     def run(x: pa.Array, y: pa.Array) -> pa.Array:
-        sets = ([line_shingles(normalised(t)) for t in side.to_pylist()] for side in (x, y))
-        return pa.array([similar(one, other) for one, other in zip(*sets)], pa.bool_())
+        compared = LineComparison()
+        compared.prepare(x.to_pylist() + y.to_pylist())
+        first, second = np.split(compared.signatures, 2)
+        near = (first == second).mean(1) >= SIMILAR_PERCENT / 100 - MARGIN
+        return pa.array([bool(n) and similar(*map(line_shingles, (compared.lines[i], compared.lines[i + len(x)]))) for i, n in enumerate(near)], pa.bool_())
 
     return run(a, b)
 
@@ -149,7 +158,7 @@ def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     lines = scratch.keep(texts.select("doc_id", F.inline(signed_lines(F.col("text")))))
     place = Window.partitionBy("digest").orderBy("doc_id", "line")
     distinct = lines.withColumn("nth", F.row_number().over(place)).where("nth = 1")
-    buckets = distinct.select(F.explode("bands").alias("bucket"), F.col("digest").alias("id")).distinct()
+    buckets = distinct.select(F.explode("bands").alias("bucket"), F.col("digest").alias("id"))
 
     def whole(ids: DataFrame) -> DataFrame:
         needed = lines.join(ids.withColumnRenamed("id", "digest"), "digest")
