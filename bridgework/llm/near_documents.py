@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = docs.select("doc_id", "text")
     sketches = scratch.keep(texts.withColumn("s", sketched(F.col("text"), size)).select("doc_id", "s.*"))
     sets = sketches.where("set is not null and doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("copy_of"))
-    placed = scratch.keep(sketches.select("doc_id", "size", "set").join(sets, "set", "left").select("doc_id", "size", F.coalesce("copy_of", "doc_id").alias("copy_of")))
+    placed = scratch.keep(sketches.select("doc_id", "size", "set").join(sets, "set", "left").select("doc_id", "size", F.when(F.col("doc_id").isNotNull(), F.coalesce("copy_of", "doc_id")).alias("copy_of")))
     distinct = sketches.join(placed.where("doc_id = copy_of and size > 0").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     distinct = scratch.keep(distinct.select("doc_id", "size", "sketch"))
     buckets = distinct.select(F.explode(band_keys(F.col("sketch"))).alias("bucket"), F.col("doc_id").alias("id"))
