@@ -93,8 +93,13 @@ def round2(col: Column) -> Column:
 
 
 def csv_split(line: Column) -> Column:
-    """Split one CSV line on commas outside double quotes (fields keep their quotes)."""
-    return F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    """The fields of one CSV line, in one pass (quoted fields keep their quotes).
+
+    Only a field that begins with a double quote and ends with one is quoted and may
+    hold commas; any other quote is part of its field.
+    """
+    field = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field), F.lit(1))
 
 
 def csv_unquote(field: Column) -> Column:
@@ -110,12 +115,17 @@ def csv_value(field: Column) -> Column:
 
 
 def shortest_number_text(x: Column) -> Column:
-    """Render a double in short decimal form: integral values without a fraction, infinities as inf."""
+    """Render a double in its shortest plain decimal form, without an exponent; infinities as inf."""
+    shortest = x.cast("string")
+    places = F.when(F.abs(x) < 1, shortest.try_cast("decimal(38,37)").cast("string")).otherwise(
+        F.coalesce(shortest.try_cast("decimal(38,16)").cast("string"), shortest.try_cast("decimal(38,0)").cast("string"))
+    )
+    plain = F.regexp_replace(places, r"\.0*$|(\.\d*?)0+$", "$1")
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .when((x == F.floor(x)) & (F.abs(x) < F.lit(1e15)), x.cast("long").cast("string"))
-        .otherwise(x.cast("string"))
+        .when(x == 0, F.lit("0"))
+        .otherwise(F.coalesce(plain, shortest))
     )

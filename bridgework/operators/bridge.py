@@ -211,15 +211,17 @@ def head_breakdown(lines: DataFrame, weeks: DataFrame, metric: str) -> DataFrame
     )
 
 
+def bar_percent(value: Column, top: Column) -> Column:
+    """|value| as a percentage of ``top``, rounded once, half-even, to one place; 0 if ``top`` is 0."""
+    return F.when(top == 0, F.lit(0.0)).otherwise(F.bround(F.abs(value).cast("double") * 100 / top.cast("double"), 1))
+
+
 def share_of_max(revenue_breakdown: DataFrame) -> DataFrame:
     """Bar length per regional head: |current| as a percentage of the dataset's largest |current|."""
     kept = revenue_breakdown.where(F.col("exact") != 0)
     top = kept.groupBy("dataset_id").agg(F.max(F.abs("exact")).alias("top"))
     j = kept.join(top, "dataset_id", "inner")
-    pct = F.when(F.col("top") == 0, F.lit(0.0)).otherwise(
-        F.bround((F.abs(F.col("exact")) / F.col("top") * 100).cast("double"), 1)
-    )
-    return j.select("dataset_id", "rh", "current", pct.alias("bar_pct"))
+    return j.select("dataset_id", "rh", "current", bar_percent(F.col("exact"), F.col("top")).alias("bar_pct"))
 
 
 def rank_breakdown(breakdowns: dict[str, DataFrame]) -> DataFrame:
@@ -437,11 +439,8 @@ def filter_condition(filters: dict[str, str | None]) -> Column:
     return cond
 
 
-MOVERS = 50
-
-
-def merchant_movers(lines: DataFrame, weeks: DataFrame, limit: int = MOVERS) -> DataFrame:
-    """The merchants with the largest net gain and the largest net loss between two weeks.
+def merchant_movers(lines: DataFrame, weeks: DataFrame, limit: int | None = None) -> DataFrame:
+    """Merchants by their net gain or loss between two weeks: all, or the first ``limit`` of each direction.
 
     Amounts are summed over each merchant's lines first (a merchant's lines
     are combined map-side, so a merchant on many lines does not gather in one
@@ -455,7 +454,8 @@ def merchant_movers(lines: DataFrame, weeks: DataFrame, limit: int = MOVERS) ->
     moved = per.withColumn("change", (F.col("current_week") - F.col("previous_week")).cast("decimal(38,6)")).where(F.col("change") != 0)
     moved = moved.withColumn("direction", F.when(F.col("change") > 0, F.lit("gain")).otherwise(F.lit("loss")))
     w = Window.partitionBy("dataset_id", "direction").orderBy(F.abs(F.col("change")).desc(), F.col("merchant").asc())
-    ranked = moved.withColumn("position", F.row_number().over(w)).where(F.col("position") <= limit)
+    ranked = moved.withColumn("position", F.row_number().over(w))
+    ranked = ranked if limit is None else ranked.where(F.col("position") <= limit)
     return ranked.select(
         "dataset_id",
         "direction",

@@ -9,6 +9,7 @@ several of them share one logical plan and Spark reuses identical exchanges.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from functools import cached_property
 
@@ -46,6 +47,11 @@ def input_fingerprint(spark: SparkSession, folder: str) -> tuple:
     return tuple(sorted(parts, key=str))
 
 
+def folder_tag(folder: str) -> str:
+    """A short name for an input folder, the same in every session."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
 class ExportFolder:
     """The arrival log, workbook cells, CSV lines and (optionally) filter requests of one export folder."""
 
@@ -58,6 +64,10 @@ class ExportFolder:
         self.run_id = uuid.uuid4().hex
         self._cuts = 0
 
+    def result_path(self, *parts: str) -> str:
+        """Where a result of this load is written; every load of every folder has its own place."""
+        return work_path(self.spark, "folder-" + self.run_id, "results", *parts)
+
     def _cut(self, df: DataFrame) -> DataFrame:
         """Write a small metadata table to the shared work folder and read it back.
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from bridgework.operators import profile
 from bridgework.plans.folder import ExportFolder
-from bridgework.session import work_path
 from bridgework.sources import sinks
 from bridgework.sources.snapshots import SNAPSHOT_KEY
 
@@ -63,8 +62,8 @@ def export_records(spark: SparkSession, folder: str) -> DataFrame:
     f, values, types = _current(spark, folder)
     rows = f.generic_rows.join(f.current_generic.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
     recs = profile.records(rows, types, values)
-    table = sinks.write_keyed(recs, work_path(spark, "records_table"), keys=["dataset_id"])
-    sinks.export_json_lines(table, work_path(spark, "records_jsonl"))
+    table = sinks.write_keyed(recs, f.result_path("records_table"), keys=["dataset_id"])
+    sinks.export_json_lines(table, f.result_path("records_jsonl"))
     return table
 
 
@@ -75,7 +74,7 @@ def profile_generic_datasets(spark: SparkSession, folder: str) -> DataFrame:
     columns, and the number of overview widgets.
     """
     f, values, types = _current(spark, folder)
-    base = work_path(spark, "profiles")
+    base = f.result_path("profiles")
     overview = sinks.write_keyed(profile.column_overview(values, types), f"{base}/column_overview", keys=["dataset_id"])
     sinks.write_keyed(profile.numeric_stats(values), f"{base}/numeric_stats", keys=["dataset_id"])
     sinks.write_keyed(profile.numeric_histogram(values), f"{base}/numeric_histogram", keys=["dataset_id"])

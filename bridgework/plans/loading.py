@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from bridgework.operators import generic as gen
 from bridgework.operators import ledger
 from bridgework.plans.folder import ExportFolder, first_arrivals
-from bridgework.session import work_path
 from bridgework.sources import sinks
 from bridgework.sources import snapshots as snap
 from bridgework.sources.snapshots import SNAPSHOT_KEY
@@ -74,7 +73,7 @@ def _ledger(spark: SparkSession, folder: str, fmt: str) -> DataFrame:
     f = _folder(spark, folder)
     targets = f.snapshots.where(F.col("format") == fmt).select(*SNAPSHOT_KEY)
     long = ledger.ledger_long(f.all_lines.join(targets, SNAPSHOT_KEY, "left_semi"))
-    return sinks.write_keyed(long, work_path(spark, "ledger", fmt))
+    return sinks.write_keyed(long, f.result_path("ledger", fmt))
 
 
 def ledger_from_workbook(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +92,7 @@ def drop_unnamed_rows(spark: SparkSession, folder: str) -> DataFrame:
     weekly = f.weekly_meta.select(*SNAPSHOT_KEY)
     masters = f.masters.join(weekly, SNAPSHOT_KEY, "left_semi")
     dropped = ledger.drop_unnamed_rows(f.all_raw_lines, masters, f.sheets)
-    return sinks.write_keyed(dropped, work_path(spark, "quarantine", "dropped_lines"))
+    return sinks.write_keyed(dropped, f.result_path("dropped_lines"))
 
 
 def coerce_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +166,7 @@ def load_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     Reruns overwrite the same keys, so no snapshot is ever duplicated.
     """
     f = _folder(spark, folder)
-    base = work_path(spark, "export_folder")
+    base = f.result_path("export_folder")
     sinks.write_keyed(ledger.ledger_long(f.all_lines), f"{base}/ledger")
     sinks.write_keyed(f.typed_values, f"{base}/generic_values")
     sinks.write_keyed(f.column_types, f"{base}/generic_columns")
@@ -182,7 +181,7 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per dataset's current snapshot, written as the summary table."""
     f = _folder(spark, folder)
     out = summary_rows(f, f.current.select(*SNAPSHOT_KEY))
-    return sinks.write_keyed(out, work_path(spark, "dataset_summary"), keys=["dataset_id"])
+    return sinks.write_keyed(out, f.result_path("dataset_summary"), keys=["dataset_id"])
 
 
 def summary_rows(f: ExportFolder, targets: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ every dataset and its default weeks (the two latest weeks).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgework.operators import bridge, ledger
 from bridgework.operators.bridge import filter_condition
-from bridgework.plans.folder import ExportFolder
+from bridgework.plans.folder import ExportFolder, folder_tag
 from bridgework.session import work_path
 from bridgework.sources import sinks
 
@@ -187,9 +189,12 @@ DEFAULT_FILTERS = {"team": "FARMING", "segment": "All", "city": None, "region":
 
 
 def filter_dimensions(spark: SparkSession, folder: str, filters: dict | None = None) -> DataFrame:
-    """Ledger rows of the current snapshots matching up to six dimension filters (case-insensitive)."""
+    """Ledger rows of the current snapshots matching up to six dimension filters (case-insensitive).
+
+    Without ``filters`` these are the farming team's rows; an empty dict keeps every row.
+    """
     f = _folder(spark, folder)
-    kept = f.lines.where(filter_condition(filters or DEFAULT_FILTERS))
+    kept = f.lines.where(filter_condition(DEFAULT_FILTERS if filters is None else filters))
     return ledger.ledger_long(kept)
 
 
@@ -200,7 +205,7 @@ def export_detail(spark: SparkSession, folder: str, out: str | None = None, fmt:
     detail = top.join(f.default_weeks.select("dataset_id", "prev_week", "curr_week"), "dataset_id")
     label = F.concat(F.lit("export_W"), F.col("prev_week").cast("string"), F.lit("_W"), F.col("curr_week").cast("string"), F.lit("_revenue"))
     rows = detail.select("dataset_id", label.alias("file_label"), *[c for c in top.columns if c != "dataset_id"])
-    return sinks.export_detail(rows, out or work_path(spark, "exports", "detail"), fmt=fmt)
+    return sinks.export_detail(rows, out or f.result_path("detail"), fmt=fmt)
 
 
 def refresh_dashboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -211,7 +216,8 @@ def refresh_dashboard(spark: SparkSession, folder: str, out: str | None = None)
     breakdowns with bar percentages, and the top-500 detail. Returns the totals.
     """
     f = _folder(spark, folder)
-    base = out or work_path(spark, "dashboard")
+    base = out or work_path(spark, "dashboard", folder_tag(folder))
+    run = f"run-{uuid.uuid4().hex}"
     sums = bridge.dataset_bridges(f.lines, f.default_weeks)
     extra = bridge.collection_totals(f.lines, f.current_weekly).join(
         bridge.active_footprint(f.lines, f.default_weeks, f.current_weekly), "dataset_id", "inner"
@@ -228,16 +234,18 @@ def refresh_dashboard(spark: SparkSession, folder: str, out: str | None = None)
         parts.append(
             b.join(top, "dataset_id").select(
                 "dataset_id", F.lit(m).alias("metric"), "rh", "current", "merchants", "stores",
-                F.when(F.col("_top") == 0, F.lit(0.0)).otherwise(F.bround((F.abs("exact") / F.col("_top") * 100).cast("double"), 1)).alias("bar_pct"),
+                bridge.bar_percent(F.col("exact"), F.col("_top")).alias("bar_pct"),
             )
         )
     breakdowns = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    sinks.write_keyed(breakdowns, f"{base}/breakdowns", keys=["dataset_id"])
-    sinks.write_keyed(bridge.top_detail(f.lines, f.default_weeks), f"{base}/detail", keys=["dataset_id"])
-    return sinks.write_keyed(totals, f"{base}/totals", keys=["dataset_id"])
+    sinks.write_keyed(breakdowns, f"{base}/{run}/breakdowns", keys=["dataset_id"])
+    sinks.write_keyed(bridge.top_detail(f.lines, f.default_weeks), f"{base}/{run}/detail", keys=["dataset_id"])
+    written = sinks.write_keyed(totals, f"{base}/{run}/totals", keys=["dataset_id"])
+    sinks.publish(spark, base, run)
+    return written
 
 
 def merchant_movers(spark: SparkSession, folder: str) -> DataFrame:
-    """The 50 merchants with the largest net revenue gain and the 50 with the largest loss per dataset, at the default weeks."""
+    """Every merchant whose revenue changed between the default weeks, largest gains and losses first."""
     f = _folder(spark, folder)
     return bridge.merchant_movers(f.lines, f.default_weeks)

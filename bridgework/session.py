@@ -1,15 +1,12 @@
 """Session helpers: the shared work folder and local-mode defaults.
 
-Intermediate metadata (sheet choices, column maps, classifications) is cut
-from its lineage with ``DataFrame.checkpoint()``, which writes to the folder the
-cluster names in ``spark.checkpoint.dir``. Only a local session without that
-setting gets a fresh private folder of its own.
+Written tables and stream state lie in the folder the session names in
+``spark.checkpoint.dir``, under the same paths in every application, so a stream
+continues after a restart. Without that setting they lie in the warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 LOCAL_DEFAULTS = {
@@ -22,26 +19,10 @@ LOCAL_DEFAULTS = {
 }
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local session without one gets a new private folder."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="bridgework-ckpt-"))
-    return sc.getCheckpointDir()
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared work folder (the checkpoint folder's parent space)."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return "/".join([base, "work", *parts])
+    """A path under the session's shared work folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    return "/".join([base.rstrip("/"), "bridgework", *parts])
 
 
 def local_session(app: str = "bridgework", cores: int = 8, memory: str = "8g") -> SparkSession:

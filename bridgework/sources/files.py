@@ -15,6 +15,7 @@ import io
 import re
 import sys
 import zipfile
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -39,9 +40,7 @@ def _col_number(letters: str) -> int:
 
 
 def _number_text(x: float) -> str:
-    if x == int(x) and abs(x) < 1e15:
-        return str(int(x))
-    return repr(x)
+    return str(int(x)) if x == int(x) else format(Decimal(repr(x)), "f")
 
 
 def _is_date_format(code: str) -> bool:

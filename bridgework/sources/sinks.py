@@ -7,7 +7,7 @@ exactly the keys it produced and never duplicates a snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgework.sources.snapshots import SNAPSHOT_KEY
@@ -26,6 +26,26 @@ def write_keyed(df: DataFrame, path: str, keys: list[str] | None = None, fmt: st
     return read_keyed(df.sparkSession, path, df.schema, fmt)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists; storage errors are raised, not taken for an answer."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def publish(spark: SparkSession, base: str, run: str) -> None:
+    """Make the tables of one run under ``base`` the current ones, all at once, by writing its name last."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/CURRENT")
+    out = at.getFileSystem(spark._jsc.hadoopConfiguration()).create(at, True)
+    out.write(bytearray(run.encode()))
+    out.close()
+
+
+def published(spark: SparkSession, base: str, table: str) -> str:
+    """The path of a table of the run that is current under ``base``."""
+    run = spark.read.text(f"{base}/CURRENT").first()[0]
+    return f"{base}/{run}/{table}"
+
+
 def read_keyed(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Read a keyed table back with its declared schema and column order."""
     reader = spark.read.schema(schema).format(fmt)

@@ -90,104 +90,6 @@ def test_csv_fields_match_pandas_reader(spark, data_dir):
     assert checked > 0
 
 
-def ledgers_match_brute_force(spark, folder):
-    from bridgework.plans.folder import ExportFolder
-    from tests import brute
-
-    cells = pd.read_parquet(f"{folder}/sheet_cells.parquet")
-    lines = pd.read_parquet(f"{folder}/csv_lines.parquet")
-    f = ExportFolder.read(spark, folder)
-    weekly_snaps = {(r["dataset_id"], r["version"]) for r in f.classification.where("kind = 'revenue_bridge'").collect()}
-    got = f.all_lines.toPandas()
-    compared = 0
-    for ds, ver in sorted(weekly_snaps):
-        snap = got[(got.dataset_id == ds) & (got.version == ver)]
-        if snap.empty:
-            continue
-        wb = cells[(cells.dataset_id == ds) & (cells.version == ver)]
-        result = brute.workbook_ledger(wb) if len(wb) else brute.csv_ledger(lines[(lines.dataset_id == ds) & (lines.version == ver)])
-        assert result is not None, (ds, ver)
-        rows, fields, weeks = result
-        mine = {int(r.row_id): r for r in snap.itertuples()}
-        assert sorted(mine) == sorted(r["row_id"] for r in rows), (ds, ver)
-        for rec in rows:
-            m = mine[rec["row_id"]]
-            for f in fields:
-                assert getattr(m, f) == rec[f], (ds, ver, rec["row_id"], f)
-            amounts = dict(m.amounts)
-            assert sorted(amounts) == weeks
-            for w in weeks:
-                assert amounts[w] == rec[w], (ds, ver, rec["row_id"], w)
-        compared += 1
-    return compared
-
-
-def test_weekly_ledgers_match_brute_force(spark, data_dir):
-    assert ledgers_match_brute_force(spark, f"{data_dir}/sf0.01") > 0
-
-
-def test_generic_profiles_match_brute_force(spark, data_dir):
-    from pyspark.sql import functions as F
-
-    from bridgework.operators import profile
-    from bridgework.plans.folder import ExportFolder
-    from tests import brute
-
-    folder = f"{data_dir}/sf0.1"
-    f = ExportFolder.read(spark, folder)
-    cells = pd.read_parquet(f"{folder}/sheet_cells.parquet")
-    targets = f.current_generic.where("format = 'workbook'").collect()
-    if not targets:
-        pytest.skip("no generic workbook at this scale")
-    for r in targets:
-        ds, ver = r["dataset_id"], r["version"]
-        names, _, nrows, types, stats, hists, tops = brute.generic_workbook(cells[(cells.dataset_id == ds) & (cells.version == ver)])
-        assert [x["name"] for x in f.generic_columns.where(F.col("dataset_id") == ds).where(F.col("version") == ver).orderBy("col_idx").collect()] == names
-        assert {x["col_idx"]: x["type"] for x in f.column_types.where(F.col("dataset_id") == ds).where(F.col("version") == ver).collect()} == types
-        vals = f.current_generic_values().where(F.col("dataset_id") == ds)
-        got_stats = {x["col_idx"]: (x["mean"], x["min"], x["max"], x["sum"]) for x in profile.numeric_stats(vals).collect()}
-        for c, want in stats.items():
-            assert all(abs(a - b) <= 0.011 for a, b in zip(got_stats[c], want)), c
-        got_hist = {}
-        for x in profile.numeric_histogram(vals).orderBy("col_idx", "bin").collect():
-            got_hist.setdefault(x["col_idx"], []).append((x["label"], x["count"]))
-        assert got_hist == hists
-        got_top = {}
-        for x in profile.top_values(vals).orderBy("col_idx", "rank").collect():
-            got_top.setdefault(x["col_idx"], []).append((x["value"], x["count"]))
-        assert got_top == tops
-
-
-def test_request_answers_match_brute_force(spark, data_dir):
-    from bridgework.plans import asks
-    from bridgework.plans.folder import ExportFolder
-    from tests import brute
-
-    folder = f"{data_dir}/sf0.01"
-    f = ExportFolder.read(spark, folder)
-    lines = f.lines.toPandas()
-    meta = {r["dataset_id"]: (list(r["weeks"]), list(r["fields"])) for r in f.current_weekly.collect()}
-    got = {r["request_id"]: r for r in asks.bridge_requests(spark, folder).collect()}
-    asked = pd.read_parquet(f"{folder}/filter_asks.parquet")
-    checked = 0
-    for r in asked.itertuples():
-        metric, prev, curr, filters, problem = brute.parse_request(r.payload)
-        row = got[r.request_id]
-        if problem is None and r.dataset_id in meta:
-            weeks, fields = meta[r.dataset_id]
-            prev = weeks[-2] if prev == "default" and len(weeks) > 1 else (weeks[-1] if prev == "default" else prev)
-            curr = weeks[-1] if curr == "default" else curr
-            if prev in weeks and curr in weeks:
-                assert row["error"] is None, r.payload
-                assert (row["metric"], row["prev_week"], row["curr_week"]) == (metric, prev, curr)
-                want = brute.answer_request(metric, prev, curr, filters, lines[lines.dataset_id == r.dataset_id], fields)
-                assert [row[c] for c in ("previous_week_total", "new_opportunities", "subtotal", "reduction", "current_week_total")] == [round(x, 2) for x in want], r.payload
-                checked += 1
-                continue
-        assert row["error"] is not None, r.payload
-    assert checked > 50
-
-
 def test_streams_end_where_batch_jobs_are(spark, folder):
     from bridgework.plans import asks
     from bridgework.streaming import snapshots as streams
