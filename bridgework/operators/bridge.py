@@ -78,11 +78,11 @@ def activity_flags(pairs: DataFrame) -> DataFrame:
     )
 
 
-def bridge_sums(pairs: DataFrame, keys: list[str]) -> DataFrame:
+def bridge_sums(pairs: DataFrame, keys: list[str], metric: str | None = None) -> DataFrame:
     """Revenue, store and merchant sums per group under the four activity masks.
 
-    Output per group: ``rev_*`` and ``sto_*`` sums, ``mer_*`` distinct merchant
-    counts (previous, new, reduction, current) and ``has_store``.
+    Output per group: ``rev_*`` and ``sto_*`` sums and ``mer_*`` distinct merchant
+    counts (previous, new, reduction, current); with a ``metric``, at least its own.
     """
     was, now = F.col("p") > 0, F.col("c") > 0
     sums = pairs.groupBy(*keys).agg(
@@ -95,6 +95,8 @@ def bridge_sums(pairs: DataFrame, keys: list[str]) -> DataFrame:
         F.sum(F.when(was & ~now, F.col("store"))).alias("sto_red"),
         F.sum(F.when(now, F.col("store"))).alias("sto_curr"),
     )
+    if metric in ("revenue", "stores"):
+        return sums
     per_merchant = pairs.groupBy(*keys, "merchant").agg(
         F.bool_or(was).alias("a"), F.bool_or(now & ~was).alias("b"), F.bool_or(was & ~now).alias("r"), F.bool_or(now).alias("d")
     )
@@ -104,7 +106,7 @@ def bridge_sums(pairs: DataFrame, keys: list[str]) -> DataFrame:
         F.count_if("r").alias("mer_red"),
         F.count_if("d").alias("mer_curr"),
     )
-    return sums.join(merchants, keys, "inner")
+    return merchants if metric == "merchants" else sums.join(merchants, keys, "inner")
 
 
 def totals_for(metric: Column | str) -> list[Column]:
@@ -133,15 +135,15 @@ def totals_for(metric: Column | str) -> list[Column]:
     ]
 
 
-def dataset_bridges(lines: DataFrame, weeks: DataFrame) -> DataFrame:
-    """Per dataset at its given weeks: all bridge sums (zeros for a dataset without lines)."""
-    sums = bridge_sums(with_weeks(lines, weeks), ["dataset_id"])
+def dataset_bridges(lines: DataFrame, weeks: DataFrame, metric: str | None = None) -> DataFrame:
+    """Per dataset at its given weeks: the bridge sums of one or all metrics (null for a dataset without lines)."""
+    sums = bridge_sums(with_weeks(lines, weeks), ["dataset_id"], metric)
     return weeks.select("dataset_id", "prev_week", "curr_week").join(sums, "dataset_id", "left")
 
 
 def metric_bridge(lines: DataFrame, weeks: DataFrame, metric: str) -> DataFrame:
     """Bridge of one metric ('revenue', 'merchants' or 'stores') per dataset."""
-    b = dataset_bridges(lines, weeks)
+    b = dataset_bridges(lines, weeks, metric)
     return b.select("dataset_id", F.col("prev_week").cast("int"), F.col("curr_week").cast("int"), *totals_for(metric))
 
 
@@ -372,6 +374,73 @@ def _period_bounds(rows: DataFrame) -> DataFrame:
     )
 
 
+def period_bridge_totals(lines: DataFrame, periods: DataFrame, meta: DataFrame) -> DataFrame:
+    """Revenue bridge from each whole period to the next: a line's sum over all weeks of both."""
+    order = Window.partitionBy("dataset_id", "grain").orderBy("prev_week")
+    spans = periods.join(meta.select("dataset_id", "weeks"), "dataset_id").withColumn(
+        "weeks", F.filter("weeks", lambda w: (w >= F.col("prev_week")) & (w <= F.col("curr_week")))
+    )
+    spans = spans.select("dataset_id", "grain", "label", "weeks", F.lag("label").over(order).alias("previous_label"), F.lag("weeks").over(order).alias("earlier"))
+
+    def total(weeks: str) -> Column:
+        amounts = F.transform(F.coalesce(weeks, F.array().cast("array<int>")), amount_at)
+        return F.aggregate(amounts, F.lit(0).cast("decimal(38,6)"), lambda sum_, x: (sum_ + x).cast("decimal(38,6)"))
+
+    keys = ["dataset_id", "grain", "label"]
+    pairs = lines.join(spans, "dataset_id").select(*keys, total("earlier").alias("p"), total("weeks").alias("c"))
+    out = spans.join(revenue_sums_by(pairs, keys), keys, "left")
+    *movement, current = totals_for("revenue")
+    names = ["previous_period_total", "new_opportunities", "subtotal", "reduction"]
+    return out.select(
+        *keys,
+        "previous_label",
+        F.size("weeks").alias("week_count"),
+        *[F.when(F.col("previous_label").isNotNull(), c).alias(n) for c, n in zip(movement, names)],
+        current.alias("current_period_total"),
+    )
+
+
+def merchant_retention(lines: DataFrame, meta: DataFrame) -> DataFrame:
+    """Merchants by the week they first became active: how many are active, and their revenue, in each later week."""
+    long = lines.select("dataset_id", "merchant", F.explode("amounts").alias("week", "amount"))
+    per = long.groupBy("dataset_id", "merchant", "week").agg(F.sum("amount").alias("amount"), F.bool_or(F.col("amount") > 0).alias("active"))
+    first = F.min(F.when(F.col("active"), F.col("week"))).over(Window.partitionBy("dataset_id", "merchant"))
+    cohorts = per.withColumn("cohort_week", first).where("week >= cohort_week").groupBy("dataset_id", "cohort_week", "week").agg(
+        F.count_if("active").alias("active_merchants"), F.sum("amount").alias("revenue")
+    )
+    sizes = cohorts.where("week = cohort_week").select("dataset_id", "cohort_week", F.col("active_merchants").alias("cohort_merchants"))
+    grid = sizes.join(_week_grid(meta), "dataset_id").where("week >= cohort_week")
+    return grid.join(cohorts, ["dataset_id", "cohort_week", "week"], "left").select(
+        "dataset_id",
+        F.col("cohort_week").cast("int"),
+        F.col("week").cast("int"),
+        "cohort_merchants",
+        F.coalesce("active_merchants", F.lit(0)).cast("long").alias("active_merchants"),
+        round2(F.coalesce("revenue", _zero())).alias("revenue"),
+    )
+
+
+def snapshot_restatements(lines: DataFrame, meta: DataFrame) -> DataFrame:
+    """Merchants whose revenue in a week differs between a snapshot and the one before it.
+
+    ``lines`` and ``meta`` cover all weekly snapshots; only weeks that both
+    snapshots have are compared, and a merchant that one of them lacks has 0 there.
+    """
+    before = Window.partitionBy("dataset_id").orderBy("version")
+    steps = meta.select("dataset_id", "version", "weeks", F.lag("version").over(before).alias("previous_version"), F.lag("weeks").over(before).alias("earlier"))
+    steps = steps.where("previous_version is not null").withColumn("common", F.array_intersect("weeks", "earlier"))
+    newer = steps.select("dataset_id", "version", F.struct("version", "previous_version", "common", F.lit(1).alias("sign")).alias("step"))
+    older = steps.select("dataset_id", F.col("previous_version").alias("version"), F.struct("version", "previous_version", "common", F.lit(-1).alias("sign")).alias("step"))
+    sums = lines.select("dataset_id", "version", "merchant", F.explode("amounts").alias("week", "amount"))
+    sums = sums.groupBy("dataset_id", "version", "merchant", "week").agg(F.sum("amount").cast("decimal(38,6)").alias("amount"))
+    compared = sums.join(newer.union(older), ["dataset_id", "version"]).where(F.array_contains("step.common", F.col("week").cast("int")))
+    amount = lambda sign: F.coalesce(F.sum(F.when(F.col("step.sign") == sign, F.col("amount"))), F.lit(0)).cast("decimal(38,6)")
+    both = compared.groupBy("dataset_id", "step.version", "step.previous_version", F.col("week").cast("int").alias("week"), "merchant").agg(
+        amount(-1).alias("previous_amount"), amount(1).alias("current_amount")
+    )
+    return both.where("previous_amount != current_amount")
+
+
 def revenue_sums_by(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """The revenue bridge totals per group of (already paired) lines."""
     g = pairs.groupBy(*keys).agg(

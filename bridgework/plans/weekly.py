@@ -173,6 +173,25 @@ def period_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return bridge.period_bridge(f.lines, periods)
 
 
+def period_bridge_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue bridge from each whole month or quarter to the next, over all weeks of both."""
+    f = _folder(spark, folder)
+    periods = bridge.period_calendar(f.current_weekly).unionByName(bridge.period_calendar_yearweek(f.current_weekly))
+    return bridge.period_bridge_totals(f.lines, periods, f.current_weekly)
+
+
+def merchant_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants by their first active week: how many are still active, and their revenue, in each later week."""
+    f = _folder(spark, folder)
+    return bridge.merchant_retention(f.lines, f.current_weekly)
+
+
+def snapshot_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants whose revenue in an already reported week was changed by a newer export."""
+    f = _folder(spark, folder)
+    return bridge.snapshot_restatements(f.all_lines, f.weekly_meta)
+
+
 def consecutive_week_bridges(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue bridge for every pair of adjacent weeks: the week-by-week movement series."""
     f = _folder(spark, folder)

@@ -168,3 +168,19 @@ def test_merchant_movers(spark, folder):
         ("loss", 2): ("Dogwood", -70.0, 1),
         ("loss", 3): ("Fir", -30.0, 1),
     }
+
+
+def test_whole_periods_and_retention(folder):
+    weeks = folder.current_weekly
+    months = bridge.period_bridge_totals(folder.lines, bridge.period_calendar(weeks), weeks).where("grain = 'month'").collect()
+    assert [(r["label"], r["previous_label"], r["week_count"], r["previous_period_total"], float(r["current_period_total"])) for r in months] == [("Month 1", None, 3, None, 830)]
+    kept = {(r["cohort_week"], r["week"]): (r["cohort_merchants"], r["active_merchants"], float(r["revenue"])) for r in bridge.merchant_retention(folder.lines, weeks).collect()}
+    assert kept == {(0, 0): (4, 4, 380), (0, 1): (4, 1, 170), (0, 2): (4, 2, 140), (1, 1): (1, 1, 80), (1, 2): (1, 1, 60)}
+
+
+def test_restated_weeks(spark):
+    lines = [(1, "Ash", {0: 5, 1: 7}), (3, "Ash", {1: 4, 2: 1}), (3, "Ash", {1: 3, 2: 1}), (3, "Oak", {1: 2, 2: 0}), (1, "Yew", {0: 1, 1: 9})]
+    ledger = spark.createDataFrame([("d", v, m, {w: Decimal(a) for w, a in x.items()}) for v, m, x in lines], "dataset_id string, version long, merchant string, amounts map<int,decimal(28,6)>")
+    meta = spark.createDataFrame([("d", 1, [0, 1]), ("d", 3, [1, 2])], "dataset_id string, version long, weeks array<int>")
+    rows = bridge.snapshot_restatements(ledger, meta).collect()
+    assert {(r["version"], r["previous_version"], r["week"], r["merchant"], int(r["previous_amount"]), int(r["current_amount"])) for r in rows} == {(3, 1, 1, "Oak", 0, 2), (3, 1, 1, "Yew", 9, 0)}

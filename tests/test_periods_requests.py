@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from bridgework.functions.fuzzy import weighted_ratio
+from bridgework.functions.similarity import similarity, trigrams
 from bridgework.operators import bridge
 from bridgework.operators import requests as req
 from bridgework.plans.folder import ExportFolder
@@ -38,11 +38,12 @@ def test_periods_and_default_weeks(spark, weeks, months, quarters, pair):
     assert (d["prev_week"], d["curr_week"]) == pair
 
 
-def test_similarity_scores():
-    assert weighted_ratio("Farmng", "Farming") >= 70
-    assert weighted_ratio("zzzz", "Farming") < 70
-    assert weighted_ratio("Lakeside team", "Lakeside") >= 70
-    assert weighted_ratio("abc", "abc") == 100
+def test_similarity_scores(spark):
+    pairs = [("farmng", "farming"), ("zzzz", "farming"), ("esat", "east"), ("lakeside team", "lakeside"), ("abc", "abc"), ("", "")]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    got = rows.select("a", similarity(F.col("a"), F.col("b")).alias("s"), F.arrays_overlap(trigrams(F.col("a")), trigrams(F.col("b"))).alias("met")).collect()
+    scores = {r["a"]: (round(r["s"], 1), r["met"]) for r in got}
+    assert scores == {"farmng": (85.7, True), "zzzz": (0.0, False), "esat": (75.0, True), "lakeside team": (90.0, True), "abc": (100.0, True), "": (100.0, True)}
 
 
 PAYLOADS = [
@@ -86,3 +87,37 @@ def test_answers_and_repair(folder):
     got = {r["request_id"]: (r["resolved"], r["matched"]) for r in resolved.where(F.col("field") == "team").collect()}
     assert got[4] == ("Farming", True)
     assert got[5] == (None, False)
+
+
+def test_dashboards_trends_and_detail_of_requests(spark, folder):
+    from bridgework.plans import asks
+
+    parsed = asks.normalized(folder)
+    full = {r["request_id"]: r for r in asks._dashboards(folder, parsed).collect()}
+    hunting = full[9]
+    assert [float(hunting[c]) for c in bridge.TOTALS] == [130, 90, 220, 30, 190]
+    assert (float(hunting["received"]), float(hunting["spillover"]), hunting["merchant_count"], hunting["store_count"]) == (10, 1, 2, 4)
+    assert [(h["rh"], float(h["current"]), h["merchants"], h["stores"], h["bar_pct"]) for h in hunting["rh_breakdown"]] == [("North", 190, 1, 3, 100.0)]
+    assert full[5]["rh_breakdown"] == [] and full[5]["merchant_count"] == 0
+    assert full[8]["error"] and full[8]["rh_breakdown"] is None
+
+    trends = {(r["request_id"], r["week"]): float(r["value"]) for r in req.trends(parsed, folder.lines, folder.current_weekly).collect()}
+    assert [trends[9, w] for w in (0, 1, 2)] == [130, 190, 160]
+    assert [trends[2, w] for w in (0, 1, 2)] == [11, 7, 7]
+    assert (7, 1) in trends and (8, 1) not in trends and trends[5, 1] == 0
+
+
+def test_written_requests(spark, tmp_path, folder):
+    from bridgework.plans import asks
+
+    root = str(tmp_path)
+    rows = [r for r in folder.filter_asks.collect()] + [(10, "nowhere", None, "{}")]
+    write_folder(spark, root, export_files=[notice("shop", 1, "shop.csv")], csv_lines=csv_rows("shop", 1, LEDGER_CSV), filter_asks=rows)
+    detail = asks.export_requests(spark, root).orderBy("request_id", "detail_rank").collect()
+    hunting = [(r["detail_rank"], r["merchant"], float(r["current_week"]), float(r["reduction"]), float(r["new_opportunities"])) for r in detail if r["request_id"] == 9]
+    assert hunting == [(1, "Alder", 150, 0, 50), (2, "Alder", 40, 0, 40), (3, "Fir", 0, 30, 0)]
+    stores = {(r["merchant"], float(r["reduction"]), float(r["new_opportunities"])) for r in detail if r["request_id"] == 2}
+    assert stores == {("Alder", 0, 0), ("Alder", 0, 1), ("Birch", 1, 0), ("Cedar", 0, 1), ("Dogwood", 1, 0), ("Fir", 1, 0)}
+    assert {r["file_label"] for r in detail if r["request_id"] == 2} == {"export_W0_W1_stores"}
+    refused = {r["request_id"]: (r["reason"], r["payload"]) for r in asks.request_quarantine(spark, root).collect()}
+    assert refused == {6: ("unknown_week", PAYLOADS[5][1]), 7: ("invalid_week", PAYLOADS[6][1]), 8: ("invalid_json", "not json"), 10: ("no_dataset", "{}")}
