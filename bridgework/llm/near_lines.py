@@ -1,6 +1,6 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line's signature is the least hash of its 8-character shingles in each of 32
+A line's signature is the least hash of its 5-character shingles in each of 32
 buckets; 10 bands of 3 of them make candidates. Pairs whose whole shingle sets have a
 Jaccard similarity of 0.8 or more are linked, and of each group of linked lines only
 the first in document order stays.
@@ -22,7 +22,7 @@ from bridgework.llm.groups import Comparison, linked_groups
 from bridgework.llm.hashing import mixed
 from bridgework.llm.scratch import Scratch
 
-SHINGLE = 8
+SHINGLE = 5
 REGISTERS = 32
 #: Misses a pair of similarity 0.8 less than once in 1,000, one of 0.9 once in 500,000.
 BANDS, ROWS = 10, 3

@@ -81,6 +81,18 @@ def test_first_of_similar_lines_stays(spark):
     }
 
 
+def test_short_lines_that_differ_in_one_letter_or_word_are_copies(spark):
+    rows = [
+        (1, "our shop opens at nine and closes late in the evening today"),
+        (2, "our shop opens at nine and clones late in the evening today"),
+        (3, "please read the house rules before you enter the old library by the river"),
+        (4, "please read the house rules before you enter the new library by the river"),
+        (5, "our shop stays closed for the whole of the winter this year"),
+    ]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in got} == {1: [], 2: [0], 3: [], 4: [0], 5: []}
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     rows = [(1000, None), (1001, [0.0] * 24), (1002, [float("nan")] * 24), (1003, [1.0, None] * 12), (1004, [1.0] * 5), (1005, [])]
