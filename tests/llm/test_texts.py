@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from bridgework.llm.chats import format_chats, read_learned_text, read_turns
 from bridgework.llm.contamination import find_contamination
 from bridgework.llm.language import fit_languages, predicted_language
-from bridgework.llm.licences import SENTENCES, scan_licences
+from bridgework.llm.licences import RULES, SENTENCES, scan_licences
 from bridgework.llm.main_text import extract_pages, main_text
 
 
@@ -59,6 +59,51 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert sorted((r["doc_id"], r["licence"], len(r["sentences"])) for r in got) == [(1, "MIT", 1), (2, "MIT", 3)]
 
 
+#: Notices as their licences ask for them, wrapped as in source files.
+NOTICES = {
+    "Apache-2.0": """Copyright 2020 A. Author\n\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.
+You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n
+Unless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.\nSee the License for the specific language governing permissions and\nlimitations under the License.""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "ISC": """Copyright (c) 2020 A. Author\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n
+1. Redistributions of source code must retain the above copyright notice,\n   this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright\n   notice, this list of conditions and the following disclaimer in the\n   documentation and/or other materials provided with the distribution.
+3. Neither the name of Example Inc. nor the names of its contributors\n   may be used to endorse or promote products derived from this software\n   without specific prior written permission.""",
+    "CC0-1.0": """To the extent possible under law, A Author has waived all copyright\nand related or neighboring rights to this work.""",
+}
+
+
+def test_notices_are_found_plain_and_in_comments(spark):
+    rows = []
+    for licence, notice in NOTICES.items():
+        lines = notice.split("\n")
+        rows.append((f"{licence} plain", notice))
+        rows += [(f"{licence} {mark}", "\n".join(f"{mark} {x}".rstrip() for x in lines) + "\n\nimport os\n") for mark in ("#", "//", "--", ";;")]
+        rows.append((f"{licence} /*", "/*\n" + "\n".join(f" * {x}".rstrip() for x in lines) + "*/\nint x;"))
+    got = scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    found = {(r["doc_id"], r["licence"]) for r in got if r["licence"] != "BSD-2-Clause"}
+    assert found == {(name, name.split(" ")[0]) for name, _ in rows}
+
+
+def test_every_rule_finds_its_own_sentences(spark):
+    rows = [(k, ".\n".join(SENTENCES[x] for x in ids) + ".") for k, (_, ids) in enumerate(RULES)]
+    got = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {(r["doc_id"], r["licence"], tuple(r["sentences"])) for r in got}
+    assert {(k, licence, tuple(ids)) for k, (licence, ids) in enumerate(RULES)} <= found
+
+
 def test_main_text_keeps_short_blocks_and_drops_the_rest(spark):
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href="/">Home</a></nav>
     <div class="cookie-notice">We use cookies, as everybody does, to follow you around.</div>
