@@ -5,7 +5,9 @@ carries article text has long, well punctuated pieces; menus and labels have sho
 ones. Both ratios are computed per path, smoothed over neighbouring pieces and
 multiplied, and the paths above a threshold hold content. The element that encloses
 them is the article, and all its blocks are taken, short ones too, except for what its
-markup names as something else (navigation, adverts, comments and the like).
+markup names as something else (navigation, adverts, comments and the like). A name
+does not count where it would leave out the article itself, as that of a page-wide
+``<div class="has-sidebar">`` would.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ CONTAINERS = set("article body center div html main section table tbody td tr".s
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = set("address article aside blockquote center div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 #: Elements and roles that are never part of an article.
-ASIDE_TAGS = set("aside button dialog footer form head menu nav select".split())
+ASIDE_TAGS = set("aside button dialog footer head menu nav select".split())
 ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 #: Words in a class or id that name something other than the article.
 ASIDE_NAMES = set(
@@ -49,6 +51,10 @@ ASIDE_NAMES = set(
     " masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies respond share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them whose parts are often article elements too, but not the page's article.
+LISTING_NAMES = set("comment comments disqus promo promotion related replies respond sponsored".split())
+#: A punctuated piece of this length is prose; beside it, comments and the like are never the article, however long.
+PROSE_CHARS = 60
 
 #: Weights of a piece's neighbours when ratios are smoothed.
 SMOOTHING = np.array([0.25, 0.5, 1.0, 0.5, 0.25])
@@ -56,10 +62,8 @@ SMOOTHING = np.array([0.25, 0.5, 1.0, 0.5, 0.25])
 ENCLOSING_SHARE = 0.9
 
 
-def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is named as something other than an article's text."""
-    if tag in ASIDE_TAGS or (tag == "header" and not in_article):
-        return True
+def is_named_aside(tag: str, attributes: str, names: set[str] = ASIDE_NAMES) -> bool:
+    """Whether an element's class, id or role names something other than an article's text."""
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
@@ -70,10 +74,12 @@ def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 class Page:
-    """The pieces of text of a page that may be content, each with its element path and block."""
+    """The pieces of text of a page that may be content, each with its element and block; ``named`` are elements that look like asides."""
 
     def __init__(self, source: str):
         self.parents, self.tags = [-1], [""]
+        self.named: set[int] = set()
+        self.listings: set[int] = set()
         self.pieces: list[tuple[str, int, int]] = []
         stack, block = [(0, "", False)], 0
         for token in TOKEN.finditer(source):
@@ -106,7 +112,50 @@ class Page:
             self.parents.append(number)
             self.tags.append(tag)
             in_article = any(s[1] in ("article", "main") for s in stack)
-            stack.append((len(self.tags) - 1, tag, aside or is_aside(tag, token["attributes"], in_article)))
+            if tag == "form" or is_named_aside(tag, token["attributes"]):
+                self.named.add(len(self.tags) - 1)
+                if is_named_aside(tag, token["attributes"], LISTING_NAMES):
+                    self.listings.add(len(self.tags) - 1)
+            stack.append((len(self.tags) - 1, tag, aside or tag in ASIDE_TAGS or (tag == "header" and not in_article)))
+        self.drop_asides()
+
+    def drop_asides(self) -> None:
+        """Leave out the text of named elements, but of none that encloses the article."""
+        while True:
+            outer, article = [-1], [0]
+            for e in range(1, len(self.tags)):
+                above = self.parents[e]
+                outer.append(outer[above] if outer[above] >= 0 else e if e in self.named else -1)
+                article.append(e if self.tags[e] in ("article", "main") and self.tags[article[above]] != "article" else article[above])
+            wrapper = self.wrapper(outer, article)
+            if wrapper < 0:
+                break
+            self.named.remove(wrapper)
+        self.pieces = [p for p in self.pieces if outer[p[1]] < 0]
+
+    def wrapper(self, outer: list[int], article: list[int]) -> int:
+        """A named element that encloses the article, or -1. ``outer``: each element's outermost named one; ``article``: the article or main element it is in, or 0."""
+        full = [p for p in self.pieces if p[0].strip()]
+        free = {article[e] for _, e, _ in full if outer[e] < 0}
+        scope = next((x for tag in ("article", "main") if (x := {e for e in free if self.tags[e] == tag})), set())
+        full = [p for p in full if not scope or article[p[1]] in scope]
+        others = [p for p in full if outer[p[1]] not in self.listings]
+        if any(len(text.strip()) >= PROSE_CHARS and PUNCTUATION.search(text) for text, _, _ in others):
+            full = others
+        held, marked, open_chars = {}, {}, 0
+        for text, e, _ in full:
+            if outer[e] < 0:
+                open_chars += len(text)
+            else:
+                held[outer[e]] = held.get(outer[e], 0) + len(text)
+                if article[e] and not scope and outer[e] not in self.listings:
+                    marked[outer[e]] = marked.get(outer[e], 0) + len(text)
+        if marked and max(marked.values()) >= open_chars:
+            return max(marked, key=marked.get)
+        if sum(held.values()) <= open_chars:
+            return -1
+        content = [full[i][1] for i in content_pieces(self, full)]
+        return -1 if any(outer[e] < 0 for e in content) else max(held, key=held.get)
 
     def line(self, element: int) -> list[int]:
         """An element and all that enclose it, from the root on."""
@@ -117,17 +166,17 @@ class Page:
         return out[::-1]
 
 
-def content_pieces(page: Page) -> list[int]:
-    """Pieces on the paths whose smoothed length and punctuation ratios are above the threshold."""
-    full = [i for i, (text, _, _) in enumerate(page.pieces) if text.strip()]
-    paths = ["/".join(page.tags[e] for e in page.line(page.pieces[i][1])) for i in full]
+def content_pieces(page: Page, pieces: list[tuple[str, int, int]]) -> list[int]:
+    """Places of the pieces on the paths whose smoothed length and punctuation ratios are above the threshold."""
+    full = [i for i, (text, _, _) in enumerate(pieces) if text.strip()]
+    paths = ["/".join(page.tags[e] for e in page.line(pieces[i][1])) for i in full]
     if not full:
         return []
     _, path = np.unique(paths, return_inverse=True)
     count = np.bincount(path)
     ratios = []
     for measure in (lambda t: len(t.strip()), lambda t: 1 + len(PUNCTUATION.findall(t))):
-        per_path = np.bincount(path, [measure(page.pieces[i][0]) for i in full]) / count
+        per_path = np.bincount(path, [measure(pieces[i][0]) for i in full]) / count
         spread = np.convolve(per_path[path], SMOOTHING, "full")[2:-2] / np.convolve(np.ones(len(full)), SMOOTHING, "full")[2:-2]
         ratios.append(np.bincount(path, spread) / count)
     fused = ratios[0] * ratios[1]
@@ -154,7 +203,7 @@ def enclosing_element(page: Page, content: list[int]) -> int:
 def main_text(source: str) -> str:
     """The blocks of a page's article in order, with an empty line between them; empty if there is none."""
     page = Page(source)
-    content = content_pieces(page)
+    content = content_pieces(page, page.pieces)
     if not content:
         return ""
     article = enclosing_element(page, content)

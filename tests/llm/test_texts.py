@@ -117,6 +117,27 @@ def test_main_text_keeps_short_blocks_and_drops_the_rest(spark):
     assert {r["text"] for r in extract_pages(rows).where("page_id in (2, 3, 5)").collect()} == {""}
 
 
+PROSE = "This is a long sentence, with commas, about the town; it goes on, and on, until it stops."
+
+
+def test_names_of_page_wide_elements_do_not_hide_the_article():
+    article = f"<article><h1>Title</h1><p>{PROSE}</p><p>Short.</p></article>"
+    comments = f'<section id="comments"><article class="comment-body"><p>{PROSE * 9}</p></article></section>'
+    plain = f"<div><h1>Title</h1><p>{PROSE}</p><p>Short.</p></div>"
+    want = f"Title\n\n{PROSE}\n\nShort."
+    for body in (
+        f'<div class="site has-sidebar">{article}<div class="sidebar">Links, and more.</div></div>',
+        f"<form>{article}</form>",
+        f'<form><div class="site has-sidebar">{article}{comments}</div></form>',
+        f'<div class="nav-open">{plain}<div class="widget">Links</div></div>',
+        f'<div class="cookie-notice"><p>{PROSE}</p></div><div class="has-sidebar"><main>{plain}</main></div>',
+        f"{article}{comments}",
+        f"{plain}{comments}",
+        f'{plain}<div class="related"><article><p>Another one, elsewhere.</p></article></div>',
+    ):
+        assert main_text(f"<html><body><nav>Home</nav>{body}<footer>Us</footer></body></html>") == want, body
+
+
 def test_items_are_found_inside_long_documents(spark):
     draw = random.Random(4)
     prose = lambda n: [f"{draw.choice('abcdefgh')}{draw.randrange(900)}" for _ in range(n)]
