@@ -58,7 +58,7 @@ PROSE_CHARS = 60
 
 #: Weights of a piece's neighbours when ratios are smoothed.
 SMOOTHING = np.array([0.25, 0.5, 1.0, 0.5, 0.25])
-#: A part of the page that holds this share of the content encloses the article.
+#: An article or main element that holds this share of the content is the article.
 ENCLOSING_SHARE = 0.9
 
 
@@ -185,19 +185,18 @@ def content_pieces(page: Page, pieces: list[tuple[str, int, int]]) -> list[int]:
 
 
 def enclosing_element(page: Page, content: list[int]) -> int:
-    """The innermost container that holds nearly all content, but nothing within an article."""
-    held: dict[int, int] = {}
+    """The article or main element that holds nearly all content, or else the innermost container that holds all of it."""
+    chars: dict[int, int] = {}
+    count: dict[int, int] = {}
     for i in content:
         text, element, _ = page.pieces[i]
         for e in page.line(element):
-            held[e] = held.get(e, 0) + len(text)
-    at = 0
-    while page.tags[at] not in ("article", "main"):
-        inner = [e for e in held if page.parents[e] == at and page.tags[e] in CONTAINERS and held[e] >= ENCLOSING_SHARE * held[0]]
-        if not inner:
-            break
-        at = inner[0]
-    return at
+            chars[e] = chars.get(e, 0) + len(text)
+            count[e] = count.get(e, 0) + 1
+    articles = [e for e in chars if page.tags[e] in ("article", "main") and chars[e] >= ENCLOSING_SHARE * chars[0]]
+    if articles:
+        return min(articles)
+    return max(e for e in count if count[e] == count[0] and (e == 0 or page.tags[e] in CONTAINERS))
 
 
 def main_text(source: str) -> str:

@@ -138,6 +138,12 @@ def test_names_of_page_wide_elements_do_not_hide_the_article():
         assert main_text(f"<html><body><nav>Home</nav>{body}<footer>Us</footer></body></html>") == want, body
 
 
+def test_content_beside_the_largest_part_stays():
+    lead, rest = f"<section><p>{PROSE}</p></section>", f"<div>{f'<p>{PROSE}</p>' * 15}</div>"
+    for body in (lead + rest, rest + lead):
+        assert main_text(f"<body><nav>Home</nav>{body}</body>") == "\n\n".join([PROSE] * 16)
+
+
 def test_items_are_found_inside_long_documents(spark):
     draw = random.Random(4)
     prose = lambda n: [f"{draw.choice('abcdefgh')}{draw.randrange(900)}" for _ in range(n)]
