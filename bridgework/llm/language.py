@@ -76,15 +76,17 @@ def ngram_counts(labelled: DataFrame) -> DataFrame:
 def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """The languages of ``lang`` and their log-probabilities, one row of BUCKETS + 1 numbers each (the last: the prior).
 
-    Learns from about ``texts_per_language`` whole texts of each language, chosen
-    by a hash of the text. Rows without text or language are ignored.
+    Learns from about ``texts_per_language`` different whole texts of each language,
+    chosen by a hash of the text; copies of a text count once, except in the prior.
+    Rows without text or language are ignored.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = {r["lang"]: r["n"] for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    totals = usable.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts")).collect()
+    sizes = {r["lang"]: r["n"] for r in totals}
     if not sizes:
         return [], np.zeros((0, BUCKETS + 1), np.float32)
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    share = F.create_map(*[F.lit(x) for r in totals for x in (r["lang"], min(1.0, texts_per_language / r["texts"]))])
+    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
     langs = sorted(sizes)
     counts = np.full((len(langs), BUCKETS), 0.5)
     for part in ngram_counts(chosen).toArrow().to_batches():

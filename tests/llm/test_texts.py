@@ -46,6 +46,13 @@ def test_held_out_texts_get_their_language(spark):
     assert {r["p"]["lang"] for r in tests.select(predicted_language(spark, F.col("text"), nothing).alias("p")).collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_in_training(spark):
+    # Made-up texts.
+    rows = [("en", "the cat and the dog"), ("en", "with a bird"), ("de", "der Hund und die Katze")]
+    fit = lambda table: fit_languages(spark.createDataFrame(table, "lang string, text string"))[1][:, :-1]
+    assert (fit(rows) == fit(rows + rows[:1] * 50)).all()
+
+
 def test_licence_rules_need_their_sentences_in_order(spark):
     mit = [SENTENCES[k] for k in ("mit-grant", "mit-condition", "mit-warranty")]
     rows = [
