@@ -27,8 +27,8 @@ REGISTERS = 256
 MANTISSA_BITS = 10
 #: 42 bands of 6 registers miss a pair of Jaccard similarity 0.8 once in 300,000.
 BANDS, ROWS = 42, 6
-#: Four standard deviations of an estimate from 256 registers at 0.8.
-MARGIN = 0.1
+#: Six standard deviations of an estimate from 256 registers at 0.8: it loses no more pairs than the banding. Small sets vary more.
+MARGIN = 0.15
 
 
 def shingle_sets(texts: list[str], size: int, hasher: WordHasher) -> list[np.ndarray]:

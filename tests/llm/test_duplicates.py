@@ -51,6 +51,13 @@ def test_document_groups_equal_brute_force(spark, documents):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {i: (len(sets[i]), g, g == i) for i, g in want.items()}
 
 
+def test_pairs_with_a_low_estimate_are_still_compared(spark):
+    # 16 of 20 words shared; of these words the sketches agree in less than 0.7 of their registers.
+    rows = [(10 * n + k, " ".join([f"{n}c{i}" for i in range(16)] + [f"{n}{own}{i}" for i in range(2)])) for n in (342, 1197) for k, own in enumerate("ab")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1, percent=80).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {3420: 3420, 3421: 3420, 11970: 11970, 11971: 11970}
+
+
 def test_documents_without_id_and_repeated_rows(spark):
     rows = [(None, "a b c"), (None, "a b c"), (7, "a b c"), (7, "a b c"), (9, "a b c")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
