@@ -28,16 +28,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def letter_values() -> np.ndarray:
-    """A random number for each byte, the same for A-Z and a-z."""
+def letter_values(fold_case: bool) -> np.ndarray:
+    """A random number for each byte, the same for A-Z and a-z if case is folded."""
     values = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     return values
 
 
 class WordHasher:
-    def __init__(self, separators: np.ndarray = WHITE_SPACE):
-        self.separators, self.values = separators, letter_values()
+    def __init__(self, separators: np.ndarray = WHITE_SPACE, fold_case: bool = True):
+        self.separators, self.values = separators, letter_values(fold_case)
         self.powers = self.inverses = np.ones(0, np.uint64)
 
     def _grow(self, size: int) -> None:
