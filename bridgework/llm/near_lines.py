@@ -1,9 +1,12 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line's signature is the least hash of its 5-character shingles in each of 32
-buckets; 10 bands of 3 of them make candidates. Pairs whose whole shingle sets have a
+A line's signature is the least hash of its 5-character shingles in each of 128
+buckets; 20 bands of 6 of them make candidates. Pairs whose whole shingle sets have a
 Jaccard similarity of 0.8 or more are linked, and of each group of linked lines only
 the first in document order stays.
+
+Texts are never shuffled to compare lines: documents are read a second time, and only
+the lines that share a band with another one are taken out of them.
 """
 
 from __future__ import annotations
@@ -13,30 +16,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgework.llm.bpe import blocks
-from bridgework.llm.filters import rows_with_key
+from bridgework.llm.filters import bit_filter, passes
 from bridgework.llm.groups import Comparison, linked_groups
 from bridgework.llm.hashing import mixed
 from bridgework.llm.scratch import Scratch
 
 SHINGLE = 5
-REGISTERS = 32
-#: Misses a pair of similarity 0.8 less than once in 1,000, one of 0.9 once in 500,000.
-BANDS, ROWS = 10, 3
+REGISTERS = 128
+#: Misses a pair of similarity 0.8 about twice in 1,000, one of 0.9 less than once in a million; unrelated lines seldom share a band.
+BANDS, ROWS = 20, 6
 SIMILAR_PERCENT = 80
-#: Four standard deviations of the agreement of 32 registers at 0.8.
+#: Four standard deviations of the agreement at 0.8 of lines so short that they fill 32 registers.
 MARGIN = 0.28
 EMPTY = 0xFFFFFFFF
 
 
-def normalised(line: str) -> str:
-    """A line in lower case with single spaces; lines that agree in this are copies."""
-    return " ".join(line.lower().split())
-
-
 def line_shingles(line: str) -> set[str]:
     """The character shingles of a normalised line; a shorter line is one shingle."""
     return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
@@ -60,7 +58,7 @@ def signatures(lines: list[str]) -> np.ndarray:
     whole = np.ones(len(points), bool)
     whole[(np.cumsum(sizes)[:, None] - np.arange(1, SHINGLE)).ravel()] = False
     hashes = hashes[whole[:last]]
-    cell = np.repeat(np.arange(len(lines)) * REGISTERS, sizes - SHINGLE + 1) + (hashes >> np.uint32(27))
+    cell = np.repeat(np.arange(len(lines)) * REGISTERS, sizes - SHINGLE + 1) + (hashes >> np.uint32(33 - REGISTERS.bit_length()))
     least = np.full(len(lines) * REGISTERS, EMPTY, np.uint32)
     np.minimum.at(least, cell, hashes)
     least = least.reshape(-1, REGISTERS)
@@ -82,31 +80,80 @@ def bands(full: np.ndarray) -> np.ndarray:
     return mixed(sums + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def lines_of(text: str) -> list[tuple[int, str]]:
+    """The normalised lines of a text that are not blank, with their numbers from 0."""
+    lines = ((i, " ".join(line.split())) for i, line in enumerate(text.lower().split("\n")))
+    return [(i, line) for i, line in lines if line]
+
+
+def line_digest(line: str) -> int:
+    return int.from_bytes(hashlib.blake2b(line.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def signed_lines(text: Column) -> Column:
-    """Each line of a text that is not blank: its ``line`` number from 0, a 64-bit ``digest`` and its ``bands``."""
+    """Each line of a text that is not blank: its ``line`` number from 0, a 64-bit ``digest`` and its ``bands``.
+
+    A line that occurs again among the texts of one batch has no bands there, so a line
+    that many texts share is not sent to its buckets for each of them.
+    """
 
     @F.arrow_udf("array<struct<line: int, digest: bigint, bands: array<bigint>>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            ends, numbers, digests, buckets = [0], [], [], []
+            ends, numbers, digests, sizes, buckets, known = [0], [], [], [0], [np.zeros(0, np.int64)], set()
             for block in blocks([t or "" for t in batch.to_pylist()], 1_000_000):
-                lines = []
+                new = []
                 for text in block:
-                    full = [(i, line) for i, line in enumerate(map(normalised, text.split("\n"))) if line]
-                    numbers += [i for i, _ in full]
-                    lines += [line for _, line in full]
+                    for i, line in lines_of(text):
+                        digest = line_digest(line)
+                        numbers.append(i)
+                        digests.append(digest)
+                        sizes.append(0 if digest in known else BANDS)
+                        if digest not in known:
+                            known.add(digest)
+                            new.append(line)
                     ends.append(len(numbers))
-                if lines:
-                    digests += [int.from_bytes(hashlib.blake2b(x.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) for x in lines]
-                    buckets.append(bands(signatures(lines)).ravel())
-            every = pa.array(np.concatenate(buckets) if buckets else np.zeros(0, np.int64))
-            listed = pa.ListArray.from_arrays(pa.array(np.arange(len(numbers) + 1, dtype=np.int32) * BANDS), every)
+                if new:
+                    buckets.append(bands(signatures(new)).ravel())
+            listed = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(buckets)))
             rows = pa.StructArray.from_arrays([pa.array(numbers, pa.int32()), pa.array(digests, pa.int64()), listed], ["line", "digest", "bands"])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
     return run(text)
 
 
+def chosen_lines(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The normalised lines, (id, text), whose digests are in a table of distinct ``id``."""
+    known = texts.sparkSession.sparkContext.broadcast(bit_filter(ids.select("id")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(known.value, np.uint64)
+        for batch in batches:
+            lines = list({line for text in batch["text"].to_pylist() for _, line in lines_of(text or "")})
+            digests = np.fromiter(map(line_digest, lines), np.int64, len(lines))
+            found = np.flatnonzero(passes(digests.view(np.uint64), table))
+            yield pa.RecordBatch.from_arrays([pa.array(digests[found]), pa.array([lines[i] for i in found], pa.string())], ["id", "text"])
+
+    return texts.select("text").mapInArrow(run, "id bigint, text string").join(ids, "id", "left_semi").dropDuplicates(["id"])
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """A text without the lines of the given numbers; empty if nothing but blank lines is left, null if the text is."""
+
+    @F.arrow_udf("string")
+    def run(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        out = []
+        for text, gone in zip(texts.to_pylist(), numbers.to_pylist()):
+            if text is not None:
+                gone = set(gone)
+                text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+                text = text if text.strip() else ""
+            out.append(text)
+        return pa.array(out, pa.string())
+
+    return run(text, removed)
+
+
 def similar(a: set[str], b: set[str]) -> bool:
     """Whether two shingle sets are similar enough."""
     shared = len(a & b)
@@ -117,7 +164,7 @@ class LineComparison(Comparison):
     """Compares lines by their signatures first and by their whole shingle sets in the end."""
 
     def prepare(self, texts: list[str]) -> None:
-        self.lines = [normalised(t) for t in texts]
+        self.lines = texts
         self.signatures = signatures(self.lines) if texts else np.zeros((0, REGISTERS), np.uint32)
         self.sets: dict[int, set[str]] = {}
 
@@ -156,23 +203,18 @@ def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Line numbers to remove from each document: (doc_id, removed array<int>)."""
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     lines = scratch.keep(texts.select("doc_id", F.inline(signed_lines(F.col("text")))))
-    place = Window.partitionBy("digest").orderBy("doc_id", "line")
-    distinct = lines.withColumn("nth", F.row_number().over(place)).where("nth = 1")
-    buckets = distinct.select(F.explode("bands").alias("bucket"), F.col("digest").alias("id"))
-
-    def whole(ids: DataFrame) -> DataFrame:
-        needed = lines.join(ids.withColumnRenamed("id", "digest"), "digest")
-        places = needed.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("at"))
-        wanted = scratch.keep(places.groupBy("at.doc_id").agg(F.collect_list(F.struct(F.col("digest").alias("id"), "at.line")).alias("wanted")))
-        found = rows_with_key(texts, wanted.select("doc_id"), "doc_id").join(wanted, "doc_id")
-        found = found.select(F.split("text", "\n", -1).alias("lines"), F.inline("wanted"))
-        return found.select("id", F.get("lines", F.col("line")).alias("text")).dropDuplicates(["id"])
+    buckets = lines.select(F.explode("bands").alias("bucket"), F.col("digest").alias("id"))
+    held: list[DataFrame] = []
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        held = scratch.keep(whole(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
-        both = pairs.join(held.toDF("a", "text_a"), "a").join(held.toDF("b", "text_b"), "b")
+        held.append(scratch.keep(chosen_lines(texts, scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))))
+        both = pairs.join(held[0].toDF("a", "text_a"), "a").join(held[0].toDF("b", "text_b"), "b")
         return both.where(similar_lines(F.col("text_a"), F.col("text_b"))).select("a", "b")
 
+    def whole(ids: DataFrame) -> DataFrame:
+        """Lines that share a bucket; ``confirm`` was given a pair of each."""
+        return held[0].join(ids, "id", "left_semi")
+
     groups = linked_groups(buckets, confirm, whole, LineComparison(), scratch)
     grouped = lines.select("doc_id", "line", "digest").join(groups.toDF("digest", "component"), "digest", "left")
     grouped = grouped.select("doc_id", "line", F.coalesce("component", "digest").alias("group"))
@@ -181,23 +223,20 @@ def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     return extra.groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("removed"))
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, numbers: str = "removed_lines") -> DataFrame:
     """Remove from each text the lines that repeat an earlier one, in the same document or one of smaller doc_id.
 
-    Returns the columns of ``docs`` and ``removed_lines``, the numbers (from 0) of the
-    lines that went; a column of that name is replaced. Lines are split at ``\\n`` and
-    compared in lower case with single spaces; blank lines always stay. A text of
-    which nothing but blank lines remains becomes empty, a null text stays null.
-    Documents without doc_id are left alone and repeat nothing. Rows with one doc_id
-    are one document.
+    Returns the columns of ``docs`` and ``numbers``, those (from 0) of the lines that
+    went; a column of that name is replaced. Lines are split at ``\\n`` and compared in
+    lower case with single spaces; blank lines always stay. A text of which nothing but
+    blank lines remains becomes empty, a null text stays null. Documents without doc_id
+    are left alone and repeat nothing. Rows with one doc_id are one document.
     """
-    removed = repeated_lines(docs, Scratch(docs.sparkSession))
-    kept = docs.drop("removed_lines").alias("d").join(removed.select(F.col("doc_id").alias("__doc"), "removed"), F.expr("d.doc_id = __doc"), "left")
-    left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("removed", i))
-    text = F.array_join(left, "\n")
-    shorter = F.when(F.col("removed").isNull(), F.col("text")).when(text.rlike(r"\S"), text).otherwise("")
-    numbers = F.coalesce("removed", F.expr("cast(array() as array<int>)"))
-    return kept.withColumns({"text": shorter, "removed_lines": numbers}).drop("__doc", "removed")
+    removed = repeated_lines(docs, Scratch(docs.sparkSession)).toDF("__doc", "__removed")
+    kept = docs.drop(numbers).join(removed, F.col("doc_id") == F.col("__doc"), "left")
+    gone = F.col("__removed").isNotNull()
+    shorter = F.when(gone, without_lines(F.when(gone, F.col("text")), F.col("__removed"))).otherwise(F.col("text"))
+    return kept.withColumns({"text": shorter, numbers: F.coalesce("__removed", F.expr("cast(array() as array<int>)"))}).drop("__doc", "__removed")
 
 
 def drop_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
