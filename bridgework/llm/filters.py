@@ -41,12 +41,17 @@ def passes(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def rows_with_key(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of a wide table whose ``key`` is in a narrow table of distinct keys."""
-    known = table.sparkSession.sparkContext.broadcast(bit_filter(keys.select(F.xxhash64(key))))
+def may_match(keys: DataFrame, *columns: str) -> Column:
+    """Whether a row's columns may be those of a row of ``keys``; never false if they are."""
+    known = keys.sparkSession.sparkContext.broadcast(bit_filter(keys.select(F.xxhash64(*columns))))
 
     @F.arrow_udf("boolean")
-    def may_match(hashes: pa.Array) -> pa.Array:
+    def run(hashes: pa.Array) -> pa.Array:
         return pa.array(passes(hashes.to_numpy().view(np.uint64), np.frombuffer(known.value, np.uint64)))
 
-    return table.where(may_match(F.xxhash64(key))).join(keys, key, "left_semi")
+    return run(F.xxhash64(*columns))
+
+
+def rows_with_key(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of a wide table whose ``key`` is in a narrow table of distinct keys."""
+    return table.where(may_match(keys, key)).join(keys, key, "left_semi")
