@@ -99,7 +99,8 @@ def _proved(nodes: DataFrame, finish: Callable[[DataFrame], DataFrame], scratch:
     ``finish`` does the same for the tops of whole trees.
     """
     width = FANOUT**levels
-    blocks = nodes.withColumn("block", F.floor(F.col("place") / width))
+    # A large tree spreads over tasks by its blocks, however its rows were dealt before.
+    blocks = nodes.withColumn("block", F.floor(F.col("place") / width)).repartition("tree", "block")
     kind = nodes.schema["id"].dataType.simpleString()
 
     def tops(rows: pa.Table) -> pa.Table:
@@ -129,7 +130,7 @@ def _proved(nodes: DataFrame, finish: Callable[[DataFrame], DataFrame], scratch:
 def _placed(leaves: DataFrame, keys: list[str], order: list[str], scratch: Scratch) -> DataFrame:
     """Leaves with their place from 0 within a tree and the tree's total."""
     ranked = scratch.keep(rank_rows(leaves, keys, [F.col(c) for c in order], "nth", scratch.keep))
-    totals = ranked.groupBy(*keys).agg(F.max("nth").cast("long").alias("total"))
+    totals = scratch.keep(ranked.groupBy(*keys).agg(F.max("nth").cast("long").alias("total")))
     return ranked.join(totals, keys).withColumn("place", F.col("nth").cast("long") - 1).drop("nth")
 
 
