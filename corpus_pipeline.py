@@ -35,9 +35,9 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document that had no text before stays as it is.
     """
-    shorter = drop_repeated_lines(docs).where("size(removed_lines) = 0 or text != ''")
+    shorter = drop_repeated_lines(docs, "__gone").where("size(__gone) = 0 or text != ''")
     if "n_chars" in docs.columns:
-        length = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        length = F.when(F.size("__gone") > 0, F.length("text")).otherwise(F.col("n_chars"))
         shorter = shorter.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return shorter.select(*docs.columns)
 
