@@ -4,8 +4,10 @@ An item is a few dozen words, a document may be thousands, and the similarity of
 sets of such different size tells nothing. So items are partitioned by size, and for
 each partition documents are cut into overlapping windows a little larger than its
 items. An item that lies in a document lies whole in one window and makes up at least
-a quarter of it, which ``HASHES`` MinHash values find with near certainty. Candidates
+a quarter of it, which ``KEYS`` MinHash values find with near certainty. Candidates
 are then verified by how many of an item's shingles occur in the whole document.
+
+An item of fewer words than a shingle has is one shingle, and is found by that alone.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bridgework.llm.bpe import blocks
@@ -23,8 +25,10 @@ from bridgework.llm.hashing import NO_WORD, WordHasher, mixed, shingles
 from bridgework.llm.scratch import Scratch
 
 SHINGLE_WORDS = 5
-#: Misses a window of which an item is a quarter once in 100,000.
-HASHES = 40
+HASHES = 50
+#: Each item is searched for by those of its values that fewest other items have, so that a phrase
+#: of many items leads to none of them. This many miss a window of which an item is a quarter once in 100,000.
+KEYS = 40
 #: Shingles hashed at once.
 STEP = 1 << 14
 
@@ -74,17 +78,19 @@ def window_keys(hashes: np.ndarray, classes: list[int]) -> np.ndarray:
 
 
 def item_hashes(items: DataFrame) -> DataFrame:
-    """Distinct shingles, search keys and partition of each item of at least SHINGLE_WORDS words."""
+    """Distinct shingles, search keys and partition of each item with words; that of an item of n words, fewer than a shingle, is -n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NO_WORD)
         for batch in batches:
             rows = []
             for item, words in zip(batch["item_id"].to_pylist(), hasher.words([t or "" for t in batch["text"].to_pylist()])):
-                if len(words) >= SHINGLE_WORDS:
-                    every = np.unique(shingles(words, SHINGLE_WORDS))
-                    size = size_class(len(every))
-                    keys = search_keys(permuted(every).min(0, keepdims=True), size)
+                if len(words):
+                    every = keys = np.unique(shingles(words, SHINGLE_WORDS))
+                    size = -len(words)
+                    if len(words) >= SHINGLE_WORDS:
+                        size = size_class(len(every))
+                        keys = search_keys(permuted(every).min(0, keepdims=True), size)
                     rows.append((item, size, every.view(np.int64), keys.view(np.int64)))
             columns = [*zip(*rows)] if rows else [(), (), (), ()]
             types = [batch.schema.field("item_id").type, pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
@@ -100,19 +106,22 @@ def suspicious(text: Column, classes: list[int], key_filter, shingle_filter) ->
     @F.arrow_udf("struct<keys: array<bigint>, shingles: array<bigint>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher(NO_WORD)
+        short, long = [-c for c in classes if c < 0], [c for c in classes if c >= 0]
         keys_known, shingles_known = (np.frombuffer(x.value, np.uint64) for x in (key_filter, shingle_filter))
         for batch in batches:
             found = []
             for block in blocks([t or "" for t in batch.to_pylist()], 1_000_000):
                 for words in hasher.words(block):
+                    phrases = [shingles(words, n) for n in short if len(words) >= n]
+                    keys = list(phrases)
+                    if long and len(words) >= SHINGLE_WORDS:
+                        phrases.append(shingles(words, SHINGLE_WORDS))
+                        keys.append(window_keys(phrases[-1], long))
+                    keys = [np.unique(k[passes(k, keys_known)]) for k in keys]
                     found.append(None)
-                    if len(words) >= SHINGLE_WORDS:
-                        every = shingles(words, SHINGLE_WORDS)
-                        keys = window_keys(every, classes)
-                        keys = np.unique(keys[passes(keys, keys_known)])
-                        if len(keys):
-                            shared = np.unique(every[passes(every, shingles_known)])
-                            found[-1] = {"keys": keys.view(np.int64), "shingles": shared.view(np.int64)}
+                    if any(map(len, keys)):
+                        shared = np.unique(np.concatenate([p[passes(p, shingles_known)] for p in phrases]))
+                        found[-1] = {"keys": np.concatenate(keys).view(np.int64), "shingles": shared.view(np.int64)}
             yield pa.array(found, pa.struct([("keys", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))]))
 
     return run(text)
@@ -122,27 +131,30 @@ def find_contamination(docs: DataFrame, items: DataFrame, percent: int = 80) ->
     """Documents that hold at least ``percent`` of an item's word shingles.
 
     Returns (doc_id, item_id, shared, shingles, containment), one row per pair. Words
-    are runs of letters, digits and non-ASCII characters, A-Z count as a-z. Items and
-    documents of fewer than five words, without text or without id are never found.
-    Repeated items or documents count once.
+    are runs of letters, digits and non-ASCII characters, A-Z count as a-z. An item of
+    fewer than five words is found where all its words stand together. Items and
+    documents without words or without id are never found. Repeated items or documents
+    count once.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)
     known = scratch.keep(item_hashes(items.where("item_id is not null")).dropDuplicates(["item_id"]))
     classes = sorted(r["size"] for r in known.select("size").distinct().collect())
-    keys = known.select(F.explode("keys").alias("key"), "item_id")
-    parts = known.select("item_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     if not classes:
         kind = docs.schema["doc_id"].dataType.simpleString()
         return known.selectExpr(f"cast(null as {kind}) as doc_id", "item_id", "0L as shared", "0L as shingles", "0D as containment")
+    keys = known.select("item_id", F.explode("keys").alias("key")).withColumn("items", F.count("*").over(Window.partitionBy("key")))
+    rarest = F.row_number().over(Window.partitionBy("item_id").orderBy("items", "key"))
+    keys = scratch.keep(keys.withColumn("nth", rarest).where(F.col("nth") <= KEYS).select("item_id", "key"))
+    parts = known.select(F.explode("shingles").alias("shingle"))
     filters = [spark.sparkContext.broadcast(bit_filter(x)) for x in (keys.select("key"), parts.select("shingle"))]
     marked = docs.where("doc_id is not null").select("doc_id", suspicious(F.col("text"), classes, *filters).alias("found")).where("found is not null")
     marked = scratch.keep(marked.select("doc_id", "found.*"))
     candidates = marked.select("doc_id", F.explode("keys").alias("key")).join(keys, "key").select("doc_id", "item_id").distinct()
-    held = marked.select("doc_id", F.explode("shingles").alias("shingle")).distinct().join(parts, "shingle")
-    shared = held.groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"), F.max("n").cast("long").alias("shingles"))
-    verified = shared.where(f"100 * shared >= {percent} * shingles").join(candidates, ["doc_id", "item_id"], "left_semi")
-    return verified.withColumn("containment", F.col("shared") / F.col("shingles"))
+    pairs = candidates.join(marked.select("doc_id", "shingles"), "doc_id").join(known.select("item_id", F.col("shingles").alias("wanted")), "item_id")
+    shared = F.size(F.array_intersect("wanted", "shingles")).cast("long")
+    counted = pairs.groupBy("doc_id", "item_id").agg(F.max(shared).alias("shared"), F.max(F.size("wanted")).cast("long").alias("shingles"))
+    return counted.where(f"100 * shared >= {percent} * shingles").withColumn("containment", F.col("shared") / F.col("shingles"))
 
 
 def find_document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,3 +112,36 @@ def test_vector_links_equal_brute_force(spark):
     links = {i: sum(i in pair for pair in linked) for i, _ in rows}
     got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == {i: (links[i], g, g == i) for i, g in groups.items()}
+
+
+def test_removed_lines_are_those_of_brute_force(spark):
+    draw = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    lines = []
+    for _ in range(60):
+        words = ["".join(draw.choice(letters) for _ in range(draw.randrange(2, 9))) for _ in range(draw.choice([1, 4, 12, 60]))]
+        for changes in (0, 0, 1, 2, 3):
+            copy = list(words)
+            for _ in range(changes):
+                copy[draw.randrange(len(copy))] = draw.choice(["new", "other", "words"])
+            lines.append(" ".join(copy))
+    draw.shuffle(lines)
+    docs = ["\n".join(lines[i : i + 6]) for i in range(0, len(lines), 6)]
+    places = [(d, i, line) for d, text in enumerate(docs) for i, line in enumerate(text.split("\n"))]
+    sets = [{line[k : k + 5] for k in range(max(1, len(line) - 4))} for _, _, line in places]
+    linked = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = least_reachable(range(len(places)), linked)
+    want = {places[i][:2] for i, g in group.items() if g != i}
+    table = spark.createDataFrame([(i, t, 7, "x", 5) for i, t in enumerate(docs)], "doc_id long, text string, removed int, digest string, bands int").repartition(3)
+    got = drop_repeated_lines(table)
+    assert got.columns == ["doc_id", "text", "removed", "digest", "bands", "removed_lines"]
+    removed = {(r["doc_id"], i) for r in got.collect() for i in r["removed_lines"]}
+    assert len(want) > 100 and not removed - want and len(want - removed) <= len(want) // 100
+
+
+def test_lines_of_a_very_long_text_and_of_repeated_documents(spark):
+    long = "\n".join(f"line number {i % 30_000} of many in a text without end" for i in range(60_000))
+    rows = [(1, long), (2, "a line of its own"), (2, "a line of its own")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"][:11]) for r in got) == [(1, "line number"), (2, "a line of i"), (2, "a line of i")]
+    assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
