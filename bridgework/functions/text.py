@@ -53,32 +53,23 @@ def week_of_header(header: Column) -> Column:
     return F.when(digits != F.lit(""), digits.try_cast("int"))
 
 
-def plain_decimal(text: Column) -> Column:
-    """The value of a plain decimal number as decimal(28,6), else 0."""
-    return F.coalesce(
-        F.when(text.rlike(PLAIN_DECIMAL), trim_ws(text).try_cast(MEASURE)),
-        F.lit(0).cast(MEASURE),
-    )
+def decimal_or_null(text: Column) -> Column:
+    """The value of a plain decimal number as decimal(28,6), else null."""
+    return F.when(text.rlike(PLAIN_DECIMAL), trim_ws(text).try_cast(MEASURE))
 
 
-def workbook_week_amount(kind: Column, text: Column) -> Column:
-    """A week cell of a workbook: the number for number cells, 1/0 for booleans, else 0."""
-    return F.coalesce(
-        F.when(kind == F.lit("number"), text.try_cast(MEASURE)).when(
-            kind == F.lit("bool"), F.when(F.upper(text) == F.lit("TRUE"), F.lit(1)).otherwise(F.lit(0)).cast(MEASURE)
-        ),
-        F.lit(0).cast(MEASURE),
+def week_amount_or_null(kind: Column, text: Column) -> Column:
+    """The value of a week cell, or null if it is no number: workbooks count number cells and TRUE or FALSE as 1 or 0, CSV files plain decimals."""
+    return (
+        F.when(kind == F.lit("csv"), decimal_or_null(text))
+        .when(kind == F.lit("number"), text.try_cast(MEASURE))
+        .when(kind == F.lit("bool"), F.when(F.upper(text) == F.lit("TRUE"), F.lit(1)).otherwise(F.lit(0)).cast(MEASURE))
     )
 
 
-def workbook_measure(kind: Column, text: Column) -> Column:
-    """Store, received or spillover cell of a workbook: number cells and plain decimal text, else 0."""
-    return F.coalesce(
-        F.when(kind == F.lit("number"), text.try_cast(MEASURE)).when(
-            kind == F.lit("text"), F.when(text.rlike(PLAIN_DECIMAL), trim_ws(text).try_cast(MEASURE))
-        ),
-        F.lit(0).cast(MEASURE),
-    )
+def measure_or_null(kind: Column, text: Column) -> Column:
+    """The value of a store, received or spillover cell, or null if it is no number: number cells and plain decimal text."""
+    return F.when(kind == F.lit("number"), text.try_cast(MEASURE)).when(kind.isin("csv", "text"), decimal_or_null(text))
 
 
 def fill_label(raw: Column) -> Column:

@@ -18,6 +18,8 @@ SHEET_KEY = [*SNAPSHOT_KEY, "sheet_idx"]
 CELL_COLUMNS = [*SHEET_KEY, "row_idx", "col_idx", "kind", "text"]
 HEADER_SCAN_ROWS = 5
 HEADER_SCAN_COLS = 60
+#: A name that ends in a number as repeated headers are given one.
+NUMBERED_NAME = r"(?s)\A(.*)_([1-9][0-9]*)\z"
 
 
 def sheet_extents(wb_cells: DataFrame) -> DataFrame:
@@ -70,8 +72,8 @@ def dedupe_headers(wb_cells: DataFrame, header_rows: DataFrame) -> DataFrame:
     """A name for every column 1..sheet_cols of each generic sheet.
 
     A missing, 0 or FALSE header cell becomes ``column_<n>``; other headers are
-    trimmed. A name already used further left gets ``_<k>``, k counting its
-    earlier uses; generated names are not checked again.
+    trimmed. The leftmost column of a name keeps it; every later one gets ``_<k>`` with
+    the least k from 1 on that makes it a name no other column of the sheet has.
     """
     cols = header_rows.select(*SHEET_KEY, "header_row", F.explode(F.sequence(F.lit(1), F.col("sheet_cols"))).alias("col_idx"))
     cells = wb_cells.select(*CELL_COLUMNS).join(
@@ -82,11 +84,17 @@ def dedupe_headers(wb_cells: DataFrame, header_rows: DataFrame) -> DataFrame:
         is_truthy_cell(F.col("kind"), F.col("text")), trim_ws(F.col("text"))
     ).otherwise(F.concat(F.lit("column_"), F.col("col_idx").cast("string")))
     named = joined.select(*SNAPSHOT_KEY, "col_idx", base.alias("base"))
-    k = F.row_number().over(Window.partitionBy(*SNAPSHOT_KEY, "base").orderBy("col_idx")) - 1
-    return named.select(
+    nth = F.row_number().over(Window.partitionBy(*SNAPSHOT_KEY, "base").orderBy("col_idx")) - 1
+    # Names made from different headers never meet, as what stands before their number differs. So a
+    # number is taken only by a header that already reads like one, such as a_1.
+    numbered = named.select(*SNAPSHOT_KEY, F.regexp_extract("base", NUMBERED_NAME, 1).alias("stem"), F.regexp_extract("base", NUMBERED_NAME, 2).try_cast("long").alias("k"))
+    taken = numbered.where("k is not null").groupBy(*SNAPSHOT_KEY, F.col("stem").alias("base")).agg(F.sort_array(F.collect_set("k")).alias("taken"))
+    placed = named.withColumn("nth", nth).join(taken, [*SNAPSHOT_KEY, "base"], "left")
+    passed = F.size(F.filter(F.coalesce("taken", F.expr("cast(array() as array<bigint>)")), lambda t, i: t - i <= F.col("nth")))
+    return placed.select(
         *SNAPSHOT_KEY,
         "col_idx",
-        F.when(k == 0, F.col("base")).otherwise(F.concat(F.col("base"), F.lit("_"), k.cast("string"))).alias("name"),
+        F.when(F.col("nth") == 0, F.col("base")).otherwise(F.concat("base", F.lit("_"), (F.col("nth") + passed).cast("string"))).alias("name"),
     )
 
 
@@ -126,7 +134,9 @@ def infer_column_types(columns: DataFrame, row_counts: DataFrame, values: DataFr
     Workbook columns are dates when every present cell is a date; otherwise
     numeric when at least 70% of all loaded rows parse as numbers (number and
     bool cells, numeric text). CSV columns are numeric when every present field
-    parses; an all-missing CSV column counts as numeric.
+    parses; an all-missing CSV column counts as numeric. A CSV column with TRUE or
+    FALSE in every loaded line is boolean, which is numeric too; with anything else in
+    it these words are text.
     """
     is_csv = F.col("kind") == "csv"
     parsed = (
@@ -138,13 +148,14 @@ def infer_column_types(columns: DataFrame, row_counts: DataFrame, values: DataFr
         F.count(F.lit(1)).alias("present"),
         F.count_if(F.col("kind") != "date").alias("not_dates"),
         F.count_if(parsed).alias("parsed"),
-        F.bool_or(is_csv).alias("csv"),
+        F.count_if(is_csv & F.upper("text").isin("TRUE", "FALSE")).alias("booleans"),
     )
     joined = columns.join(row_counts.select(*SNAPSHOT_KEY, "format", "data_rows"), SNAPSHOT_KEY, "inner").join(
         stats, [*SNAPSHOT_KEY, "col_idx"], "left"
     )
     present = F.coalesce(F.col("present"), F.lit(0))
-    got = F.coalesce(F.col("parsed"), F.lit(0))
+    boolean = (F.col("booleans") > 0) & (F.col("booleans") == F.col("data_rows"))
+    got = F.when(boolean, F.col("booleans")).otherwise(F.coalesce(F.col("parsed"), F.lit(0)))
     csv = F.col("format") == "csv"
     is_date = ~csv & (present > 0) & (F.coalesce(F.col("not_dates"), F.lit(0)) == 0)
     numeric = F.when(csv, got == present).otherwise(
@@ -168,7 +179,7 @@ def typed_values(values: DataFrame, types: DataFrame) -> DataFrame:
     joined = values.join(types.select(*SNAPSHOT_KEY, "col_idx", "name", "type"), [*SNAPSHOT_KEY, "col_idx"], "inner")
     num = (
         F.when(F.col("kind") == "number", F.col("text").try_cast("double"))
-        .when(F.col("kind") == "bool", F.when(F.upper("text") == "TRUE", F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when((F.col("kind") == "bool") | ((F.col("kind") == "csv") & F.upper("text").isin("TRUE", "FALSE")), F.when(F.upper("text") == "TRUE", F.lit(1.0)).otherwise(F.lit(0.0)))
         .when((F.col("kind") == "text") & F.col("text").rlike(LOOSE_NUMBER), trim_ws(F.col("text")).try_cast("double"))
         .when((F.col("kind") == "csv") & F.col("text").rlike(CSV_NUMBER), F.trim(F.col("text")).try_cast("double"))
     )

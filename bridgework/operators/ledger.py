@@ -16,9 +16,9 @@ from bridgework.functions.text import (
     MEASURE,
     fill_label,
     is_truthy_cell,
-    plain_decimal,
-    workbook_measure,
-    workbook_week_amount,
+    measure_or_null,
+    trim_ws,
+    week_amount_or_null,
 )
 from bridgework.operators.discover import CASE_MERGED_FIELDS, FIELDS, LABEL_FIELDS, MEASURE_FIELDS
 from bridgework.sources.snapshots import SNAPSHOT_KEY
@@ -151,15 +151,11 @@ def csv_raw_lines(data_lines: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _measure(cell: Column) -> Column:
-    return F.when(cell.isNull(), F.lit(0).cast(MEASURE)).when(
-        cell["kind"] == F.lit("csv"), plain_decimal(cell["text"])
-    ).otherwise(workbook_measure(cell["kind"], cell["text"]))
+    return F.coalesce(measure_or_null(cell["kind"], cell["text"]), F.lit(0).cast(MEASURE))
 
 
 def _week_amount(cell: Column) -> Column:
-    return F.when(cell.isNull(), F.lit(0).cast(MEASURE)).when(
-        cell["kind"] == F.lit("csv"), plain_decimal(cell["text"])
-    ).otherwise(workbook_week_amount(cell["kind"], cell["text"]))
+    return F.coalesce(week_amount_or_null(cell["kind"], cell["text"]), F.lit(0).cast(MEASURE))
 
 
 def clean_lines(raw_lines: DataFrame, meta: DataFrame) -> DataFrame:
@@ -280,3 +276,32 @@ def coerce_measures_table(raw_lines: DataFrame, meta: DataFrame) -> DataFrame:
     return kept.select(*LINE_KEY, F.explode(F.concat(measures, weeks)).alias("e")).select(
         *LINE_KEY, F.col("e.column").alias("column"), F.col("e.raw").alias("raw"), F.col("e.value").alias("value")
     )
+
+
+def load_quality(raw_lines: DataFrame, meta: DataFrame) -> DataFrame:
+    """Per snapshot and ledger column: kept lines, those with nothing there, and those whose value loading counts as 0.
+
+    Columns are the snapshot's fields and its weeks (W<week>); all are listed, also
+    where no line was kept. A text field is never unusable.
+    """
+    kept = raw_lines.where(F.col("non_empty") & F.col("named")).join(meta.select(*SNAPSHOT_KEY, "fields", "weeks"), SNAPSHOT_KEY, "inner")
+
+    def judged(name: Column, text: Column, number: Column | None = None) -> Column:
+        blank = F.coalesce(trim_ws(text) == F.lit(""), F.lit(True))
+        return F.struct(name.alias("column"), blank.alias("blank"), (F.lit(False) if number is None else ~blank & number.isNull()).alias("unusable"))
+
+    cell = lambda c, number: (c["text"], number(c["kind"], c["text"]))
+    fields = [judged(F.lit(f), F.col(f"raw_{f}")) for f in LABEL_FIELDS] + [judged(F.lit(m), *cell(F.col(f"cell_{m}"), measure_or_null)) for m in MEASURE_FIELDS]
+    present = F.filter(F.array(*fields), lambda e: F.array_contains("fields", e["column"]))
+    weeks = F.transform("weeks", lambda w: judged(_week_name(w), *cell(F.element_at("week_cells", w), week_amount_or_null)))
+    counts = (
+        kept.select(*SNAPSHOT_KEY, F.inline(F.concat(present, weeks)))
+        .groupBy(*SNAPSHOT_KEY, "column")
+        .agg(F.count("*").alias("lines"), F.count_if("blank").alias("blank"), F.count_if("unusable").alias("unusable"))
+    )
+    columns = meta.select(*SNAPSHOT_KEY, F.explode(F.concat("fields", F.transform("weeks", _week_name))).alias("column"))
+    return columns.join(counts, [*SNAPSHOT_KEY, "column"], "left").fillna(0, ["lines", "blank", "unusable"])
+
+
+def _week_name(week: Column) -> Column:
+    return F.concat(F.lit("W"), week.cast("string"))

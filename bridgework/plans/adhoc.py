@@ -6,7 +6,7 @@ The tables are exposed as DataFrames (and, for SQL, as named parameters):
   (one row per line and week);
 - ``lines``: the same ledger, one row per line with the week amounts in a map;
 - ``cells``: every present cell of every current generic table, typed;
-- ``table``: one generic dataset pivoted to its own columns (``generic_table``).
+- any generic dataset the caller names, pivoted to its own columns (``generic_table``).
 
 SQL runs on the cluster like any other job; it is meant for trusted callers,
 as Spark SQL is not a sandbox.
@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bridgework.functions.records import json_records
 from bridgework.operators import ledger
 from bridgework.plans.folder import ExportFolder
 
@@ -53,17 +54,18 @@ def generic_table(f: ExportFolder, dataset_id: str) -> DataFrame:
     select = [F.col("row_no")]
     for c, name, typ in cols:
         col = F.col(f"`{c}`")
-        select.append((col.cast("double") if typ == "number" else col).alias(name))
+        select.append(col.cast({"number": "double", "date": "date"}.get(typ, "string")).alias(name))
     return out.select(*select)
 
 
-def run_sql(spark: SparkSession, folder: str, sql: str, dataset_id: str | None = None) -> DataFrame:
-    """Run ``sql`` with ``{ledger}``, ``{lines}``, ``{cells}`` (and ``{table}`` for one generic dataset) bound."""
+def run_sql(spark: SparkSession, folder: str, sql: str, **datasets: str) -> DataFrame:
+    """Run ``sql`` with ``{ledger}``, ``{lines}`` and ``{cells}`` bound.
+
+    Every further argument binds one generic dataset, as a table with its own columns and
+    types: ``payments="pay-2025"`` makes it ``{payments}``.
+    """
     f = ExportFolder.read(spark, folder)
-    bound = tables(f)
-    if dataset_id is not None:
-        bound["table"] = generic_table(f, dataset_id)
-    return spark.sql(sql, **bound)
+    return spark.sql(sql, **tables(f), **{name: generic_table(f, dataset_id) for name, dataset_id in datasets.items()})
 
 
 def run_function(spark: SparkSession, folder: str, fn: Callable[[dict[str, DataFrame]], DataFrame]) -> DataFrame:
@@ -74,3 +76,8 @@ def run_function(spark: SparkSession, folder: str, fn: Callable[[dict[str, DataF
 def adhoc_query(spark: SparkSession, folder: str) -> DataFrame:
     """A caller-style SQL question over the current ledgers: revenue and merchants by team and week."""
     return run_sql(spark, folder, DEFAULT_SQL)
+
+
+def adhoc_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The same question's answer as JSON records, ready for a caller that draws it."""
+    return json_records(run_sql(spark, folder, DEFAULT_SQL))

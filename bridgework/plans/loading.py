@@ -101,6 +101,12 @@ def coerce_measures(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.coerce_measures_table(f.all_raw_lines, f.weekly_meta)
 
 
+def load_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of every weekly export: lines with nothing there, and lines whose value silently counts as 0."""
+    f = _folder(spark, folder)
+    return ledger.load_quality(f.all_raw_lines, f.weekly_meta)
+
+
 def fill_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The nine text fields of kept weekly lines, trimmed, with 'Unknown' for blanks."""
     f = _folder(spark, folder)

@@ -131,13 +131,27 @@ def _decode_workbooks(batches):
         yield pd.DataFrame(rows, columns=[f.name for f in SHEET_CELLS.fields])
 
 
+#: A whole quoted field, or the end of a record.
+RECORD_END = re.compile(r'(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\Z)|(?P<end>\r\n|\r|\n)')
+
+
+def csv_records(text: str):
+    """The records of a CSV text: its lines, but for line breaks inside quoted fields."""
+    start = 0
+    for found in RECORD_END.finditer(text):
+        if found["end"]:
+            yield text[start : found.start()]
+            start = found.end()
+    if start < len(text):
+        yield text[start:]
+
+
 def _decode_csvs(batches):
     for pdf in batches:
         rows = []
         for ds, ver, content in zip(pdf.dataset_id, pdf.version, pdf.content):
             text = bytes(content).decode("utf-8", errors="replace").lstrip("\ufeff")
-            lines = text.splitlines()
-            rows.extend((ds, ver, i, line) for i, line in enumerate(lines, 1))
+            rows.extend((ds, ver, i, line) for i, line in enumerate(csv_records(text), 1))
         yield pd.DataFrame(rows, columns=[f.name for f in CSV_LINES.fields])
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bridgework.operators import bridge
+from bridgework.plans import loading
 from bridgework.plans.folder import ExportFolder
 from tests.conftest import csv_rows, grid_cells, notice, write_folder
 
@@ -184,3 +185,18 @@ def test_restated_weeks(spark):
     meta = spark.createDataFrame([("d", 1, [0, 1]), ("d", 3, [1, 2])], "dataset_id string, version long, weeks array<int>")
     rows = bridge.snapshot_restatements(ledger, meta).collect()
     assert {(r["version"], r["previous_version"], r["week"], r["merchant"], int(r["previous_amount"]), int(r["current_amount"])) for r in rows} == {(3, 1, 1, "Oak", 0, 2), (3, 1, 1, "Yew", 9, 0)}
+
+
+def test_load_quality_counts_what_becomes_zero(spark, tmp_path):
+    text = "Merchant Name,Regional Head,Store #,Received,W1,W2\nAlder,North,1,pending,100,\\u00a0\nBirch,,\"1,200\",0,NA,0\nCedar, ,2,5,x,-1"
+    text = text.replace("\\u00a0", "\u00a0")
+    cells = grid_cells("book", 1, 1, "Master", [["Merchant Name", "Regional Head", "Received", "W1"], ["Alder", "North", "7", "100"], [None, "South", 1, 1], ["Birch", "North", True, 5]])
+    cells += grid_cells("none", 1, 1, "Master", [["Merchant Name", "Regional Head", "W1"]])
+    notices = [notice("csv", 1, "a.csv"), notice("book", 1, "a.xlsx"), notice("none", 1, "b.xlsx")]
+    root = write_folder(spark, str(tmp_path), export_files=notices, sheet_cells=cells, csv_lines=csv_rows("csv", 1, text))
+    got = {(r["dataset_id"], r["column"]): (r["lines"], r["blank"], r["unusable"]) for r in loading.load_quality(spark, root).collect()}
+    assert got == {
+        ("csv", "merchant"): (3, 0, 0), ("csv", "rh"): (3, 2, 0), ("csv", "store"): (3, 0, 1), ("csv", "received"): (3, 0, 1), ("csv", "W1"): (3, 1, 1), ("csv", "W2"): (3, 1, 0),
+        ("book", "merchant"): (2, 0, 0), ("book", "rh"): (2, 0, 0), ("book", "received"): (2, 0, 1), ("book", "W1"): (2, 0, 1),
+        ("none", "merchant"): (0, 0, 0), ("none", "rh"): (0, 0, 0), ("none", "W1"): (0, 0, 0),
+    }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bridgework.operators import profile
 from bridgework.plans.folder import ExportFolder
-from tests.conftest import grid_cells, notice, write_folder
+from tests.conftest import csv_rows, grid_cells, notice, write_folder
 
 
 def _sheet():
@@ -87,3 +87,21 @@ def test_sanitize_nonfinite(spark, tmp_path):
     got = {r["row_no"]: r["value"] for r in profile.sanitize_nonfinite(f.generic_rows, f.current_generic_types(), f.current_generic_values()).collect()}
     assert got[1] == 1.5 and got[2] is None and got[3] is None and got[4] == 2.0
     assert profile.numeric_histogram(f.current_generic_values()).count() == 0, "a column holding inf gets no histogram"
+
+
+def test_header_names_are_distinct(spark, tmp_path):
+    header = ["a", "a", "a_1", "a", "a_3", "a_1", None, "column_7", "a_01", "b", "B"]
+    cells = grid_cells("n", 1, 1, "S", [header, [1] * len(header)])
+    f = ExportFolder.read(spark, write_folder(spark, str(tmp_path), export_files=[notice("n", 1, "n.xlsx")], sheet_cells=cells))
+    names = [r["name"] for r in f.generic_columns.orderBy("col_idx").collect()]
+    assert names == ["a", "a_2", "a_1", "a_4", "a_3", "a_1_1", "column_7", "column_7_1", "a_01", "b", "B"]
+
+
+def test_csv_columns_of_true_and_false(spark, tmp_path):
+    text = "settled,partly,mixed,spaced\nTRUE,TRUE,1,TRUE\nfalse,,TRUE, TRUE\nTrue,FALSE,0,FALSE"
+    f = ExportFolder.read(spark, write_folder(spark, str(tmp_path), export_files=[notice("c", 1, "c.csv")], csv_lines=csv_rows("c", 1, text)))
+    types = {r["name"]: (r["parsed"], r["type"]) for r in f.column_types.collect()}
+    assert types == {"settled": (3, "number"), "partly": (0, "text"), "mixed": (2, "text"), "spaced": (0, "text")}
+    values = f.current_generic_values()
+    assert [r["num"] for r in values.where("name = 'settled'").orderBy("row_no").collect()] == [1.0, 0.0, 1.0]
+    assert [r["txt"] for r in values.where("name = 'mixed'").orderBy("row_no").collect()] == ["1", "TRUE", "0"]
