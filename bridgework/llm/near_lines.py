@@ -186,15 +186,16 @@ class LineComparison(Comparison):
 
 
 def similar_lines(a: Column, b: Column) -> Column:
-    """Whether two lines are similar: by their signatures first, by their whole shingle sets in the end."""
+    """Whether two normalised lines are similar, by their whole shingle sets; rows in order of ``a`` build its set once."""
 
     @F.arrow_udf("boolean")
     def run(x: pa.Array, y: pa.Array) -> pa.Array:
-        compared = LineComparison()
-        compared.prepare(x.to_pylist() + y.to_pylist())
-        first, second = np.split(compared.signatures, 2)
-        near = (first == second).mean(1) >= SIMILAR_PERCENT / 100 - MARGIN
-        return pa.array([bool(n) and similar(*map(line_shingles, (compared.lines[i], compared.lines[i + len(x)]))) for i, n in enumerate(near)], pa.bool_())
+        last, mine, out = None, set(), []
+        for one, other in zip(x.to_pylist(), y.to_pylist()):
+            if one != last:
+                last, mine = one, line_shingles(one)
+            out.append(similar(mine, line_shingles(other)))
+        return pa.array(out, pa.bool_())
 
     return run(a, b)
 
@@ -208,7 +209,9 @@ def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
     def confirm(pairs: DataFrame) -> DataFrame:
         held.append(scratch.keep(chosen_lines(texts, scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))))
-        both = pairs.join(held[0].toDF("a", "text_a"), "a").join(held[0].toDF("b", "text_b"), "b")
+        # Texts of candidates grow with the corpus, so they are never broadcast. The last join leaves rows in order of a.
+        side = lambda name: held[0].toDF(name, f"text_{name}").hint("merge")
+        both = pairs.join(side("b"), "b").join(side("a"), "a")
         return both.where(similar_lines(F.col("text_a"), F.col("text_b"))).select("a", "b")
 
     def whole(ids: DataFrame) -> DataFrame:
