@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgework.llm.bpe import blocks
-from bridgework.llm.filters import may_match
 from bridgework.llm.hashing import BASE, INVERSE, WordHasher, mixed
 from bridgework.llm.scratch import Scratch
 
@@ -204,14 +203,11 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     long = F.expr(f"stop - start + period >= greatest({LEAST_WORDS}, {LEAST_PERIODS} * period)")
     whole = joined_fragments(scratch.keep(parts), keys).where(long)
     run = F.struct("start", (F.col("stop") - F.col("start") + F.col("period")).alias("length"), "period")
-    runs = scratch.keep(whole.groupBy(*keys).agg(F.sort_array(F.collect_list(run)).alias("runs")))
-    # Few texts have runs, and only those are shuffled to meet them.
-    marked = texts.select("*", same).withColumn("may_run", may_match(runs, *keys))
-    none = F.expr(f"cast(array() as {RUNS})")
-    met = marked.where("may_run").alias("t").join(runs.alias("r"), F.expr("t.doc_id <=> r.doc_id and t.copy = r.copy"), "left")
-    met = met.select("t.doc_id", "text", F.coalesce("r.runs", none).alias("runs"))
-    every = met.unionByName(marked.where("not may_run").select("doc_id", "text", none.alias("runs")))
-    return every.select("doc_id", "runs", collapsed(F.col("text"), F.col("runs")).alias("collapsed"))
+    runs = whole.groupBy(*keys).agg(F.sort_array(F.collect_list(run)).alias("runs"))
+    # One shuffle of the texts at any size: how many runs a corpus has is not bounded, so they are never broadcast.
+    each = texts.select("*", same).alias("t").join(runs.hint("merge").alias("r"), F.expr("t.doc_id <=> r.doc_id and t.copy = r.copy"), "left")
+    found = F.coalesce("r.runs", F.expr(f"cast(array() as {RUNS})"))
+    return each.select("t.doc_id", found.alias("runs"), "text").select("doc_id", "runs", collapsed(F.col("text"), F.col("runs")).alias("collapsed"))
 
 
 def run_digests(docs: DataFrame) -> DataFrame:
