@@ -61,7 +61,7 @@ def ngram_counts(labelled: DataFrame) -> DataFrame:
             langs = np.array(batch["lang"].to_pylist(), dtype=object)
             texts = batch["text"].to_pylist()
             for lang in set(langs):
-                for block in blocks([texts[i] for i in np.flatnonzero(langs == lang)], 2_000_000):
+                for block in blocks([texts[i] for i in np.flatnonzero(langs == lang)], 500_000):
                     _, pair, triple = hasher.features(block)
                     total = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
                     total += np.bincount(pair, minlength=BUCKETS) + np.bincount(triple, minlength=BUCKETS)
@@ -111,7 +111,7 @@ def predicted_language(spark: SparkSession, text: Column, model: tuple[list[str]
         hasher, names = NgramHasher(), np.array([*langs, UNKNOWN], dtype=object)
         for batch in batches:
             found, scores = [], []
-            for block in blocks([t or "" for t in batch.to_pylist()], 2_000_000):
+            for block in blocks([t or "" for t in batch.to_pylist()], 500_000):
                 text_no, pair, triple = hasher.features(block)
                 logs = np.empty((len(block), len(langs)))
                 for k, row in enumerate(table):
