@@ -1,5 +1,6 @@
 """Groups of near duplicates equal those of brute force over all pairs."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -140,8 +141,8 @@ def test_removed_lines_are_those_of_brute_force(spark):
 
 
 def test_lines_of_a_very_long_text_and_of_repeated_documents(spark):
-    long = "\n".join(f"line number {i % 30_000} of many in a text without end" for i in range(60_000))
+    long = "\n".join(hashlib.sha256(b"%d" % (i % 30_000)).hexdigest() for i in range(60_000))
     rows = [(1, long), (2, "a line of its own"), (2, "a line of its own")]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r["doc_id"], r["text"][:11]) for r in got) == [(1, "line number"), (2, "a line of i"), (2, "a line of i")]
+    assert sorted((r["doc_id"], len(r["text"]), len(r["removed_lines"])) for r in got) == [(1, 30_000 * 65 - 1, 30_000), (2, 17, 0), (2, 17, 0)]
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
