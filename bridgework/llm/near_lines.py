@@ -82,7 +82,9 @@ def bands(full: np.ndarray) -> np.ndarray:
 
 def lines_of(text: str) -> list[tuple[int, str]]:
     """The normalised lines of a text that are not blank, with their numbers from 0."""
-    lines = ((i, " ".join(line.split())) for i, line in enumerate(text.lower().split("\n")))
+    # All white space but the plain space counts as not printable, so most lines need no splitting.
+    plain = lambda line: "  " not in line and line.isprintable()
+    lines = ((i, line.strip() if plain(line) else " ".join(line.split())) for i, line in enumerate(text.lower().split("\n")))
     return [(i, line) for i, line in lines if line]
 
 
@@ -90,41 +92,48 @@ def line_digest(line: str) -> int:
     return int.from_bytes(hashlib.blake2b(line.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def signed_lines(text: Column) -> Column:
-    """Each line of a text that is not blank: its ``line`` number from 0, a 64-bit ``digest`` and its ``bands``.
+def numbered_lines(text: Column) -> Column:
+    """Each line of a text that is not blank: its ``line`` number from 0 and a 64-bit ``digest``."""
 
-    A line that occurs again among the texts of one batch has no bands there, so a line
-    that many texts share is not sent to its buckets for each of them.
-    """
-
-    @F.arrow_udf("array<struct<line: int, digest: bigint, bands: array<bigint>>>")
+    @F.arrow_udf("array<struct<line: int, digest: bigint>>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            ends, numbers, digests, sizes, buckets, known = [0], [], [], [0], [np.zeros(0, np.int64)], set()
-            for block in blocks([t or "" for t in batch.to_pylist()], 1_000_000):
-                new = []
-                for text in block:
-                    for i, line in lines_of(text):
-                        digest = line_digest(line)
-                        numbers.append(i)
-                        digests.append(digest)
-                        sizes.append(0 if digest in known else BANDS)
-                        if digest not in known:
-                            known.add(digest)
-                            new.append(line)
-                    ends.append(len(numbers))
-                if new:
-                    buckets.append(bands(signatures(new)).ravel())
-            listed = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(buckets)))
-            rows = pa.StructArray.from_arrays([pa.array(numbers, pa.int32()), pa.array(digests, pa.int64()), listed], ["line", "digest", "bands"])
+            ends, numbers, digests = [0], [], []
+            for text in batch.to_pylist():
+                for i, line in lines_of(text or ""):
+                    numbers.append(i)
+                    digests.append(line_digest(line))
+                ends.append(len(numbers))
+            rows = pa.StructArray.from_arrays([pa.array(numbers, pa.int32()), pa.array(digests, pa.int64())], ["line", "digest"])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
     return run(text)
 
 
-def chosen_lines(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The normalised lines, (id, text), whose digests are in a table of distinct ``id``."""
-    known = texts.sparkSession.sparkContext.broadcast(bit_filter(ids.select("id")))
+def line_buckets(texts: DataFrame) -> DataFrame:
+    """One row (bucket, id) for each band of each line, ``id`` being the line's digest.
+
+    A line that occurs again among the texts of one batch has no more rows there, so a
+    line that many texts share is not sent to its buckets for each of them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known: set[int] = set()
+            for block in blocks([t or "" for t in batch["text"].to_pylist()], 1_000_000):
+                new = {line_digest(line): line for line in {line for text in block for _, line in lines_of(text)}}
+                new = {digest: line for digest, line in new.items() if digest not in known}
+                known.update(new)
+                if new:
+                    ids = np.repeat(np.fromiter(new, np.int64, len(new)), BANDS)
+                    yield pa.RecordBatch.from_arrays([pa.array(bands(signatures(list(new.values()))).ravel()), pa.array(ids)], ["bucket", "id"])
+
+    return texts.select("text").mapInArrow(run, "bucket bigint, id bigint")
+
+
+def chosen_lines(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of ``asked`` with the normalised line, ``text``, whose digest is their ``id``."""
+    known = texts.sparkSession.sparkContext.broadcast(bit_filter(asked.select("id")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(known.value, np.uint64)
@@ -134,7 +143,8 @@ def chosen_lines(texts: DataFrame, ids: DataFrame) -> DataFrame:
             found = np.flatnonzero(passes(digests.view(np.uint64), table))
             yield pa.RecordBatch.from_arrays([pa.array(digests[found]), pa.array([lines[i] for i in found], pa.string())], ["id", "text"])
 
-    return texts.select("text").mapInArrow(run, "id bigint, text string").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    # Texts of candidates grow with the corpus, so they are never broadcast.
+    return texts.select("text").mapInArrow(run, "id bigint, text string").dropDuplicates(["id"]).hint("merge").join(asked, "id")
 
 
 def without_lines(text: Column, removed: Column) -> Column:
@@ -203,23 +213,23 @@ def similar_lines(a: Column, b: Column) -> Column:
 def repeated_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Line numbers to remove from each document: (doc_id, removed array<int>)."""
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    lines = scratch.keep(texts.select("doc_id", F.inline(signed_lines(F.col("text")))))
-    buckets = lines.select(F.explode("bands").alias("bucket"), F.col("digest").alias("id"))
+    lines = scratch.keep(texts.select("doc_id", F.inline(numbered_lines(F.col("text")))))
     held: list[DataFrame] = []
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        held.append(scratch.keep(chosen_lines(texts, scratch.keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))))
-        # Texts of candidates grow with the corpus, so they are never broadcast. The last join leaves rows in order of a.
-        side = lambda name: held[0].toDF(name, f"text_{name}").hint("merge")
-        both = pairs.join(side("b"), "b").join(side("a"), "a")
-        return both.where(similar_lines(F.col("text_a"), F.col("text_b"))).select("a", "b")
+        asked = scratch.keep(pairs.select("a", F.explode(F.array("a", "b")).alias("id")).distinct())
+        held.append(scratch.keep(chosen_lines(texts, asked)))
+        # Each line is sent once to each line that it is compared with; the join leaves rows in order of a.
+        first = held[0].where("id = a").select("a", F.col("text").alias("first"))
+        both = held[0].where("id != a").join(first.hint("merge"), "a")
+        return both.where(similar_lines(F.col("first"), F.col("text"))).select("a", F.col("id").alias("b"))
 
     def whole(ids: DataFrame) -> DataFrame:
         """Lines that share a bucket; ``confirm`` was given a pair of each."""
-        return held[0].join(ids, "id", "left_semi")
+        return held[0].join(ids, "id", "left_semi").select("id", "text").dropDuplicates(["id"])
 
-    groups = linked_groups(buckets, confirm, whole, LineComparison(), scratch)
-    grouped = lines.select("doc_id", "line", "digest").join(groups.toDF("digest", "component"), "digest", "left")
+    groups = linked_groups(line_buckets(texts), confirm, whole, LineComparison(), scratch)
+    grouped = lines.join(groups.toDF("digest", "component"), "digest", "left")
     grouped = grouped.select("doc_id", "line", F.coalesce("component", "digest").alias("group"))
     repeated = grouped.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     extra = grouped.join(repeated, "group").where(F.struct("doc_id", "line") != F.col("first"))
