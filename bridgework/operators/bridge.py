@@ -537,3 +537,45 @@ def merchant_movers(lines: DataFrame, weeks: DataFrame, limit: int | None = None
         round2(F.col("change")).alias("change"),
         F.col("lines").cast("long"),
     )
+
+
+def lapsed_merchants(lines: DataFrame, meta: DataFrame) -> DataFrame:
+    """Merchants that were active in some week but not in the latest one: since when, what they brought in, and their heads.
+
+    A merchant is active in a week if one of its lines has an amount above 0 there.
+    ``last_amount`` sums all its lines in its last active week, refunds included;
+    ``heads`` are the regional heads of the lines that were active then.
+    """
+    active = F.col("amount") > 0
+    weekly = lines.select("dataset_id", "merchant", "rh", F.explode("amounts").alias("week", "amount")).groupBy("dataset_id", "merchant", "week").agg(
+        F.sum("amount").alias("amount"), F.bool_or(active).alias("active"), F.array_sort(F.collect_set(F.when(active, F.col("rh")))).alias("heads")
+    )
+    last = weekly.where("active").groupBy("dataset_id", "merchant").agg(F.max_by(F.struct("week", "amount", "heads"), "week").alias("last"))
+    since = F.size(F.filter("weeks", lambda w: w > F.col("last.week")))
+    return last.join(meta.select("dataset_id", "weeks"), "dataset_id").withColumn("since", since).where("since > 0").select(
+        "dataset_id", "merchant", F.col("last.week").cast("int").alias("last_active_week"), F.col("since").alias("weeks_inactive"),
+        round2(F.col("last.amount")).alias("last_amount"), F.col("last.heads").alias("heads"),
+    )
+
+
+def merchant_head_history(lines: DataFrame, meta: DataFrame) -> DataFrame:
+    """Which regional head looked after which merchant, from which export to which.
+
+    ``lines`` and ``meta`` cover all weekly snapshots. A merchant and a head that share
+    a line in consecutive snapshots make one row; ``to_version`` is null while they are
+    still together in the newest one. ``last_amount`` is what their lines brought in
+    in the latest week of the last snapshot of the row.
+    """
+    order = Window.partitionBy("dataset_id").orderBy("version")
+    steps = meta.select("dataset_id", "version", F.element_at("weeks", -1).alias("latest"), F.row_number().over(order).alias("step"))
+    steps = steps.withColumn("steps", F.max("step").over(Window.partitionBy("dataset_id")))
+    together = lines.join(steps, ["dataset_id", "version"]).groupBy("dataset_id", "merchant", "rh", "version", "step", "steps").agg(F.sum(amount_at(F.col("latest"))).alias("amount"))
+    run = F.col("step") - F.row_number().over(Window.partitionBy("dataset_id", "merchant", "rh").orderBy("step"))
+    return together.withColumn("run", run).groupBy("dataset_id", "merchant", "rh", "steps", "run").agg(
+        F.min("version").alias("from_version"),
+        F.max(F.struct("version", "step", "amount")).alias("last"),
+    ).select(
+        "dataset_id", "merchant", "rh", "from_version",
+        F.when(F.col("last.step") < F.col("steps"), F.col("last.version")).alias("to_version"),
+        round2(F.col("last.amount")).alias("last_amount"),
+    )

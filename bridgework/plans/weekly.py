@@ -268,3 +268,16 @@ def merchant_movers(spark: SparkSession, folder: str) -> DataFrame:
     """Every merchant whose revenue changed between the default weeks, largest gains and losses first."""
     f = _folder(spark, folder)
     return bridge.merchant_movers(f.lines, f.default_weeks)
+
+
+def lapsed_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every merchant that used to bring in revenue but no longer does: since when, how much, and whom to ask."""
+    f = _folder(spark, folder)
+    return bridge.lapsed_merchants(f.lines, f.current_weekly)
+
+
+def merchant_head_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write which regional head looked after which merchant, from which export to which; return what was written."""
+    f = _folder(spark, folder)
+    weekly = f.weekly_meta.join(f.classification.where("kind = 'revenue_bridge'").select("dataset_id", "version"), ["dataset_id", "version"], "left_semi")
+    return sinks.write_keyed(bridge.merchant_head_history(f.all_lines, weekly), out or f.result_path("merchant_heads"), keys=["dataset_id"])
