@@ -106,13 +106,15 @@ def linked_groups(
     """
     bucket = Window.partitionBy("bucket")
     spans = buckets.select("bucket", "id", F.min("id").over(bucket).alias("first"), F.max("id").over(bucket).alias("last"))
-    shared = scratch.keep(spans.where("first < last").drop("last"))
+    between = F.bool_or(F.expr("id != first and id != last")).over(bucket)
+    shared = scratch.keep(spans.where("first < last").withColumn("several", between).drop("last"))
     near_first = shared.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = scratch.keep(confirm(near_first))
     groups = components(links, scratch)
 
     # Buckets that still hold several groups: all that meet the same least group are compared in one place.
-    placed = shared.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    # A bucket of two has nothing left to compare.
+    placed = shared.where("several").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     mixed = placed.withColumns({"low": F.min("group").over(bucket), "high": F.max("group").over(bucket)}).where("low < high")
     members = scratch.keep(mixed.select("low", "id", "group").distinct())
     whole = scratch.keep(texts(members.select("id").distinct()).withColumn("chars", F.length("text")))

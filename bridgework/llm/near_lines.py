@@ -204,7 +204,9 @@ def similar_lines(a: Column, b: Column) -> Column:
         for one, other in zip(x.to_pylist(), y.to_pylist()):
             if one != last:
                 last, mine = one, line_shingles(one)
-            out.append(similar(mine, line_shingles(other)))
+            # Similar lines miss at most a quarter of the first one's shingles, which most others do near their start.
+            start = line_shingles(other[: len(mine) // 2 + SHINGLE]) if len(other) > len(mine) // 2 + SHINGLE else set()
+            out.append(4 * len(start - mine) <= len(mine) and similar(mine, line_shingles(other)))
         return pa.array(out, pa.bool_())
 
     return run(a, b)
