@@ -14,20 +14,22 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A comment, an element whose content is no markup, a tag, or text.
+#: What follows a tag's name, up to its end or that of the page. Quotes count only after an equals sign.
+ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?)*+"
+#: A comment, an element whose content is no markup, a tag, or text. Each ends with the page at the latest, so no part is read twice.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
-    r"|<[!?/][^>]*>"
-    r"|(?P<text>[^<]+|<)",
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math)(?=[\s/>]){ATTRIBUTES}(?:>.*?(?:</(?P=raw)\s*+>|\Z)|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)"
+    r"|(?P<text>(?:[^<]++|<(?![a-z!?/]))++)",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -56,32 +58,40 @@ LISTING_NAMES = set("comment comments disqus promo promotion related replies res
 #: A punctuated piece of this length is prose; beside it, comments and the like are never the article, however long.
 PROSE_CHARS = 60
 
+#: Elements nested deeper than this count as lying side by side, as in browsers.
+MAX_DEPTH = 512
+
 #: Weights of a piece's neighbours when ratios are smoothed.
 SMOOTHING = np.array([0.25, 0.5, 1.0, 0.5, 0.25])
 #: An article or main element that holds this share of the content is the article.
 ENCLOSING_SHARE = 0.9
 
 
-def is_named_aside(tag: str, attributes: str, names: set[str] = ASIDE_NAMES) -> bool:
-    """Whether an element's class, id or role names something other than an article's text."""
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
-    for name, *values in ATTRIBUTE.findall(attributes):
-        words = set(re.split(r"[^a-z]+", "".join(values).lower()))
-        if words & (ASIDE_ROLES if name.lower() == "role" else ASIDE_NAMES):
-            return True
-    return False
+def aside_words(tag: str, attributes: str) -> set[str]:
+    """The words of an element's class, id and role that name something other than an article's text."""
+    found: set[str] = set()
+    if tag not in ("html", "body", "article", "main") and "=" in attributes:
+        for name, *values in ATTRIBUTE.findall(attributes):
+            found |= set(re.split(r"[^a-z]+", "".join(values).lower())) & (ASIDE_ROLES if name.lower() == "role" else ASIDE_NAMES)
+    return found
 
 
 class Page:
-    """The pieces of text of a page that may be content, each with its element and block; ``named`` are elements that look like asides."""
+    """The pieces of text of a page that may be content, each with its element and block.
+
+    Elements are numbered from 0, the page itself, so that parents come before their
+    children. ``named`` are those that look like asides, ``listings`` those of them
+    that may hold articles of their own.
+    """
 
     def __init__(self, source: str):
         self.parents, self.tags = [-1], [""]
         self.named: set[int] = set()
         self.listings: set[int] = set()
         self.pieces: list[tuple[str, int, int]] = []
-        stack, block = [(0, "", False)], 0
+        # Open elements: number, tag, whether inside an aside, and the place of the innermost one that is not inline.
+        stack, block = [(0, "", False, 0)], 0
+        opened = Counter({"": 1})
         for token in TOKEN.finditer(source):
             if token["text"] is not None:
                 if not stack[-1][2]:
@@ -95,32 +105,52 @@ class Page:
                 continue
             block += tag not in INLINE
             if token["end"]:
-                if any(s[1] == tag for s in stack):
-                    while stack.pop()[1] != tag:
-                        pass
+                while opened[tag]:
+                    last = stack.pop()[1]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 continue
             if tag in VOID:
                 continue
-            ended = SELF_ENDING.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][1] in ended:
-                    del stack[depth:]
-                    break
-                if stack[depth][1] not in INLINE:
-                    break
-            number, _, aside = stack[-1]
-            self.parents.append(number)
+            around = stack[-1][3]
+            if around and stack[around][1] in SELF_ENDING.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set()):
+                opened.subtract(s[1] for s in stack[around:])
+                del stack[around:]
+            _, _, aside, around = stack[-1]
+            number = len(self.tags)
+            self.parents.append(stack[min(len(stack), MAX_DEPTH) - 1][0])
             self.tags.append(tag)
-            in_article = any(s[1] in ("article", "main") for s in stack)
-            if tag == "form" or is_named_aside(tag, token["attributes"]):
-                self.named.add(len(self.tags) - 1)
-                if is_named_aside(tag, token["attributes"], LISTING_NAMES):
-                    self.listings.add(len(self.tags) - 1)
-            stack.append((len(self.tags) - 1, tag, aside or tag in ASIDE_TAGS or (tag == "header" and not in_article)))
+            words = aside_words(tag, token["attributes"])
+            if tag == "form" or words:
+                self.named.add(number)
+                if words & LISTING_NAMES:
+                    self.listings.add(number)
+            in_article = opened["article"] or opened["main"]
+            aside = aside or tag in ASIDE_TAGS or (tag == "header" and not in_article)
+            stack.append((number, tag, aside, around if tag in INLINE else len(stack)))
+            opened[tag] += 1
         self.drop_asides()
 
+    def within(self, own: dict[int, int]) -> list[int]:
+        """The sum over each element and all that it encloses."""
+        sums = [own.get(e, 0) for e in range(len(self.tags))]
+        for e in range(len(sums) - 1, 0, -1):
+            sums[self.parents[e]] += sums[e]
+        return sums
+
+    def merge_named(self) -> None:
+        """Keep only the outer one of nested named elements of one kind that hold the same text."""
+        count, nearest = self.within(Counter(e for text, e, _ in self.pieces if text.strip())), [-1]
+        for e in range(1, len(self.tags)):
+            above = nearest[self.parents[e]]
+            if e in self.named and above >= 0 and count[e] == count[above] and (e in self.listings) == (above in self.listings):
+                self.named.remove(e)
+            nearest.append(e if e in self.named else above)
+
     def drop_asides(self) -> None:
         """Leave out the text of named elements, but of none that encloses the article."""
+        self.merge_named()
         while True:
             outer, article = [-1], [0]
             for e in range(1, len(self.tags)):
@@ -157,22 +187,22 @@ class Page:
         content = [full[i][1] for i in content_pieces(self, full)]
         return -1 if any(outer[e] < 0 for e in content) else max(held, key=held.get)
 
-    def line(self, element: int) -> list[int]:
-        """An element and all that enclose it, from the root on."""
-        out = []
-        while element >= 0:
-            out.append(element)
-            element = self.parents[element]
-        return out[::-1]
+    def paths(self) -> list[int]:
+        """A number for each element's path of tags from the root."""
+        known: dict[tuple[int, str], int] = {}
+        out = [0]
+        for e in range(1, len(self.tags)):
+            out.append(known.setdefault((out[self.parents[e]], self.tags[e]), len(known) + 1))
+        return out
 
 
 def content_pieces(page: Page, pieces: list[tuple[str, int, int]]) -> list[int]:
     """Places of the pieces on the paths whose smoothed length and punctuation ratios are above the threshold."""
     full = [i for i, (text, _, _) in enumerate(pieces) if text.strip()]
-    paths = ["/".join(page.tags[e] for e in page.line(pieces[i][1])) for i in full]
     if not full:
         return []
-    _, path = np.unique(paths, return_inverse=True)
+    paths = page.paths()
+    _, path = np.unique([paths[pieces[i][1]] for i in full], return_inverse=True)
     count = np.bincount(path)
     ratios = []
     for measure in (lambda t: len(t.strip()), lambda t: 1 + len(PUNCTUATION.findall(t))):
@@ -186,17 +216,16 @@ def content_pieces(page: Page, pieces: list[tuple[str, int, int]]) -> list[int]:
 
 def enclosing_element(page: Page, content: list[int]) -> int:
     """The article or main element that holds nearly all content, or else the innermost container that holds all of it."""
-    chars: dict[int, int] = {}
-    count: dict[int, int] = {}
+    chars, count = Counter(), Counter()
     for i in content:
         text, element, _ = page.pieces[i]
-        for e in page.line(element):
-            chars[e] = chars.get(e, 0) + len(text)
-            count[e] = count.get(e, 0) + 1
-    articles = [e for e in chars if page.tags[e] in ("article", "main") and chars[e] >= ENCLOSING_SHARE * chars[0]]
+        chars[element] += len(text)
+        count[element] += 1
+    chars, count = page.within(chars), page.within(count)
+    articles = [e for e, tag in enumerate(page.tags) if tag in ("article", "main") and count[e] and chars[e] >= ENCLOSING_SHARE * chars[0]]
     if articles:
-        return min(articles)
-    return max(e for e in count if count[e] == count[0] and (e == 0 or page.tags[e] in CONTAINERS))
+        return articles[0]
+    return max(e for e, n in enumerate(count) if n == count[0] and (e == 0 or page.tags[e] in CONTAINERS))
 
 
 def main_text(source: str) -> str:
@@ -206,10 +235,10 @@ def main_text(source: str) -> str:
     if not content:
         return ""
     article = enclosing_element(page, content)
-    inside, blocks = {article: True, -1: False}, {}
+    inside, blocks = [article == 0], {}
+    for e in range(1, len(page.tags)):
+        inside.append(e == article or inside[page.parents[e]])
     for text, element, block in page.pieces:
-        for e in page.line(element):
-            inside.setdefault(e, inside.get(page.parents[e], False))
         if inside[element]:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())

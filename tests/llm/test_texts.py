@@ -1,6 +1,7 @@
 """Chats, languages, licences, page texts and benchmark leaks on small rows."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -145,6 +146,43 @@ def test_names_of_page_wide_elements_do_not_hide_the_article():
         assert main_text(f"<html><body><nav>Home</nav>{body}<footer>Us</footer></body></html>") == want, body
 
 
+def test_reader_comments_are_dropped_however_long():
+    comments = f"<p>{PROSE}</p>" * 9
+    for page in (
+        f'<div class="site has-sidebar"><article><p>{PROSE}</p></article></div><section id="comments">{comments}</section>',
+        f'<form><main><p>{PROSE}</p></main></form><div class="comment-list"><article>{comments}</article></div>',
+        f'<div class="widget"><div class="widget"><article><p>{PROSE}</p></article></div></div><div id="disqus">{comments}</div>',
+    ):
+        assert main_text(f"<body><nav>Home</nav>{page}</body>") == PROSE, page
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    # Made-up pages of about a megabyte, each of one broken part over and over.
+    size = 1_000_000
+    for part, prose_stays in (
+        ("<script ", False), ("<p ", True), ('<a href="" title="', False), ("</ ", True), ("<!--", False), ("<", True),
+        ("<div>", True), ('<div class="ad">', True), ("<b>", True), ("<article>", True), ("</i>", True),
+    ):
+        begun = time.process_time()
+        text = main_text(part * (size // len(part)) + f"<div>{PROSE}</div>")
+        assert time.process_time() - begun < 10, part
+        assert (PROSE in text) == prose_stays, part
+
+
+def test_tags_end_as_in_browsers():
+    assert main_text(f"<p class=it's>{PROSE}</p>") == PROSE
+    assert main_text(f'<p title="a > b">{PROSE}</p><p title=\'x') == PROSE
+    assert main_text(f"<p>{PROSE} 1 < 2 <3</p>") == f"{PROSE} 1 < 2 <3"
+
+
+def test_pages_of_every_kind_keep_their_rows(spark):
+    rows = [(1, "u", f"<p>{PROSE}</p>", "kept"), (1, "u", f"<p>{PROSE}</p>", "kept"), (2, None, None, None), (None, "u", "", "kept")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = sorted(((r.page_id or 0, r.text, r.n_chars) for r in extract_pages(pages).collect()))
+    assert found == [(0, "", 0), (1, PROSE, len(PROSE)), (1, PROSE, len(PROSE)), (2, "", 0)]
+    assert extract_pages(pages.where("false")).count() == 0
+
+
 def test_content_beside_the_largest_part_stays():
     lead, rest = f"<section><p>{PROSE}</p></section>", f"<div>{f'<p>{PROSE}</p>' * 15}</div>"
     for body in (lead + rest, rest + lead):
