@@ -1,7 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line's signature is the least hash of its 5-character shingles in each of 128
-buckets; 20 bands of 6 of them make candidates. Pairs whose whole shingle sets have a
+buckets; 16 bands of 5 of them make candidates. Pairs whose whole shingle sets have a
 Jaccard similarity of 0.8 or more are linked, and of each group of linked lines only
 the first in document order stays.
 
@@ -28,7 +28,9 @@ from bridgework.llm.scratch import Scratch
 SHINGLE = 5
 REGISTERS = 128
 #: Misses a pair of similarity 0.8 about twice in 1,000, one of 0.9 less than once in a million; unrelated lines seldom share a band.
-BANDS, ROWS = 20, 6
+BANDS, ROWS = 16, 5
+#: Bits of a bucket number. So many tell buckets apart, and the zeros before them take no room in a shuffle.
+BUCKET_BITS = 48
 SIMILAR_PERCENT = 80
 #: Four standard deviations of the agreement at 0.8 of lines so short that they fill 32 registers.
 MARGIN = 0.28
@@ -77,7 +79,7 @@ def bands(full: np.ndarray) -> np.ndarray:
     """One bucket number for each band of each signature."""
     weights = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     sums = (full[:, : BANDS * ROWS] * weights).reshape(-1, BANDS, ROWS).sum(2, dtype=np.uint64)
-    return mixed(sums + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    return (mixed(sums + np.arange(BANDS, dtype=np.uint64)) >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
 
 
 def lines_of(text: str) -> list[tuple[int, str]]:
@@ -111,7 +113,7 @@ def numbered_lines(text: Column) -> Column:
 
 
 def line_buckets(texts: DataFrame) -> DataFrame:
-    """One row (bucket, id) for each band of each line, ``id`` being the line's digest.
+    """One row (id, bucket) for each band of each line, ``id`` being the line's digest.
 
     A line that occurs again among the texts of one batch has no more rows there, so a
     line that many texts share is not sent to its buckets for each of them.
@@ -126,9 +128,9 @@ def line_buckets(texts: DataFrame) -> DataFrame:
                 known.update(new)
                 if new:
                     ids = np.repeat(np.fromiter(new, np.int64, len(new)), BANDS)
-                    yield pa.RecordBatch.from_arrays([pa.array(bands(signatures(list(new.values()))).ravel()), pa.array(ids)], ["bucket", "id"])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(bands(signatures(list(new.values()))).ravel())], ["id", "bucket"])
 
-    return texts.select("text").mapInArrow(run, "bucket bigint, id bigint")
+    return texts.select("text").mapInArrow(run, "id bigint, bucket bigint")
 
 
 def chosen_lines(texts: DataFrame, asked: DataFrame) -> DataFrame:
