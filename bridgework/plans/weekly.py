@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgework.operators import bridge, ledger
+from bridgework.operators import bridge, cube, ledger, twins
 from bridgework.operators.bridge import filter_condition
 from bridgework.plans.folder import ExportFolder, folder_tag
 from bridgework.session import work_path
@@ -276,6 +276,20 @@ def lapsed_merchants(spark: SparkSession, folder: str) -> DataFrame:
     return bridge.lapsed_merchants(f.lines, f.current_weekly)
 
 
+def filter_cube(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the revenue bridge and the merchant and store counts of every combination of filter values; return what was written.
+
+    A dashboard looks its figures up there instead of reading the ledger at each choice of filters.
+    """
+    f = _folder(spark, folder)
+    return sinks.write_keyed(cube.filter_cube(f.lines, f.default_weeks, f.current_weekly), out or f.result_path("filter_cube"), keys=["dataset_id"])
+
+
+def merchant_name_twins(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant names that are probably one merchant spelled two ways, which every merchant count takes for two."""
+    return twins.merchant_name_twins(_folder(spark, folder).lines)
+
+
 def merchant_head_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write which regional head looked after which merchant, from which export to which; return what was written."""
     f = _folder(spark, folder)
