@@ -112,8 +112,16 @@ def test_written_requests(spark, tmp_path, folder):
 
     root = str(tmp_path)
     rows = [r for r in folder.filter_asks.collect()] + [(10, "nowhere", None, "{}")]
+    # Made-up requests that all ask the same.
+    rows += [(i, "shop", None, '{"team": "all"}') for i in range(100, 150)]
     write_folder(spark, root, export_files=[notice("shop", 1, "shop.csv")], csv_lines=csv_rows("shop", 1, LEDGER_CSV), filter_asks=rows)
-    detail = asks.export_requests(spark, root).orderBy("request_id", "detail_rank").collect()
+    out = tmp_path / "detail"
+    asks.export_requests(spark, root, str(out))
+    detail = asks.export_requests(spark, root, str(out)).orderBy("request_id", "detail_rank").collect()
+    assert len({(r["request_id"], r["row_id"]) for r in detail}) == len(detail)
+    assert {r["request_id"] for r in detail} >= set(range(100, 150))
+    assert max(len(list(label.iterdir())) for label in out.glob("file_label=*")) <= asks.REQUEST_PARTS
+    assert set(req.DETAIL_LABELS) < set(detail[0].asDict()) and "request_part" not in detail[0]
     hunting = [(r["detail_rank"], r["merchant"], float(r["current_week"]), float(r["reduction"]), float(r["new_opportunities"])) for r in detail if r["request_id"] == 9]
     assert hunting == [(1, "Alder", 150, 0, 50), (2, "Alder", 40, 0, 40), (3, "Fir", 0, 30, 0)]
     stores = {(r["merchant"], float(r["reduction"]), float(r["new_opportunities"])) for r in detail if r["request_id"] == 2}
