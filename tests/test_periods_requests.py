@@ -129,3 +129,14 @@ def test_written_requests(spark, tmp_path, folder):
     assert {r["file_label"] for r in detail if r["request_id"] == 2} == {"export_W0_W1_stores"}
     refused = {r["request_id"]: (r["reason"], r["payload"]) for r in asks.request_quarantine(spark, root).collect()}
     assert refused == {6: ("unknown_week", PAYLOADS[5][1]), 7: ("invalid_week", PAYLOADS[6][1]), 8: ("invalid_json", "not json"), 10: ("no_dataset", "{}")}
+
+
+def test_lines_of_questions_are_matched_once_and_dealt_out(spark, folder):
+    asked = req.with_question(req.checked(req.normalize_requests(folder.filter_asks, folder.default_weeks), folder.current_weekly), "prev_week", "curr_week")
+    found = req.question_lines(asked.where("error is null"), folder.lines.coalesce(1), "prev_week", "curr_week").withColumn("task", F.spark_partition_id())
+    rows = found.join(asked, "question").select("request_id", "row_id", found["team"].alias("line_team"), "task").collect()
+    lines = folder.lines.select("row_id", "team").collect()
+    of = {i: sorted(r["row_id"] for r in rows if r["request_id"] == i) for i, _ in PAYLOADS}
+    assert of[1] == of[2] == of[3] == sorted(x["row_id"] for x in lines)
+    assert of[9] == sorted(x["row_id"] for x in lines if x["team"].lower() == "hunting") and of[4] == of[5] == []
+    assert len({r["task"] for r in rows}) > 1
