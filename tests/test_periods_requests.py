@@ -140,3 +140,25 @@ def test_lines_of_questions_are_matched_once_and_dealt_out(spark, folder):
     assert of[1] == of[2] == of[3] == sorted(x["row_id"] for x in lines)
     assert of[9] == sorted(x["row_id"] for x in lines if x["team"].lower() == "hunting") and of[4] == of[5] == []
     assert len({r["task"] for r in rows}) > 1
+
+
+def test_dashboards_of_requests_hold_no_row_per_line(folder, monkeypatch):
+    from bridgework.operators import figures
+
+    parsed = req.normalize_requests(folder.filter_asks, folder.default_weeks)
+    asked = folder._cut(req.with_question(req.checked(parsed, folder.current_weekly), *req.QUESTION_WEEKS))
+    written = []
+
+    def answers():
+        def write(df):
+            kept = folder._cut(df)
+            written.append(kept.count())
+            return kept
+
+        return {r["request_id"]: r for r in req.dashboards(asked, folder.lines, write).collect()}
+
+    whole = answers()
+    monkeypatch.setattr(figures, "BLOCK_LINES", 2)
+    monkeypatch.setattr(figures, "BLOCK_QUESTIONS", 1)
+    assert answers() == whole
+    assert set(written) == {1}
